@@ -96,11 +96,12 @@ def parse_forecast(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("_d", _daily(F.col("body"), FORECAST_BODY))
 
 
-def decode_forecast(forecasts: DataFrame) -> DataFrame:
+def decode_forecast(forecasts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per response and forecast day, with each measure's array size.
 
     Days run 0 .. L-1 where L is the longest measure array; a measure past its
     own end, or JSON null, is NULL. Responses without ``daily`` give no rows.
+    ``carry`` names input columns to keep on every row (e.g. ``body``).
     """
     d = F.col("_d")
     sizes = {name: F.coalesce(F.size(d.getField(src)), F.lit(0)).cast("int")
@@ -114,7 +115,7 @@ def decode_forecast(forecasts: DataFrame) -> DataFrame:
         "region", "fetched_at", i.cast("int").alias("day_index"),
         F.try_to_date(F.get(d.getField("time"), i)).alias("forecast_date"),
         *[F.get(d.getField(src), i).alias(name) for name, src in FORECAST_MEASURES.items()],
-        *FORECAST_SIZES,
+        *FORECAST_SIZES, *carry,
     )
 
 

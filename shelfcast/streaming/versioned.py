@@ -1,0 +1,50 @@
+"""Batch-at-a-time maintenance of tables that must equal a full recompute.
+
+A ``VersionedTable`` keeps immutable versions ``<root>/seq=N`` and an
+applied-batch log. Applying a batch reads the latest committed version,
+merges the batch, writes version N+1 and only then logs the batch label, so
+a crash before the log write leaves the previous version current and the
+retry overwrites the half-written folder. A label already in the log is
+skipped, so replaying a batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/_log").collect()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return []
+        return sorted((r["seq"], r["label"]) for r in rows)
+
+    def current(self) -> DataFrame:
+        log = self._log()
+        if not log:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/seq={log[-1][0]}")
+
+    def apply(self, label: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Write ``merge(current)`` as the next version unless ``label`` was applied; True if applied."""
+        log = self._log()
+        if any(lbl == label for _, lbl in log):
+            return False
+        seq = log[-1][0] + 1 if log else 0
+        merge(self.current()).write.mode("overwrite").parquet(f"{self.root}/seq={seq}")
+        self.spark.createDataFrame([(seq, label)], "seq int, label string") \
+            .write.mode("append").parquet(f"{self.root}/_log")
+        return True
