@@ -117,3 +117,25 @@ def order_quality_report(primary: DataFrame, supplement: DataFrame) -> DataFrame
     return (first_rows.unionByName(dup_rows)
             .groupBy("feed", "reason")
             .agg(F.sum("n").cast("bigint").alias("rows"), F.sum("q").alias("qty")))
+
+
+def late_affected_series(lines: DataFrame, records: DataFrame, cutoff, local_midnight) -> DataFrame:
+    """Series whose history gained lines after ``cutoff`` for order times before ``local_midnight``.
+
+    ``lines`` and ``records`` are the raw feeds with their arrival columns
+    (loaded_at, recorded_at). Candidates are positive rows, one per id; a
+    record counts only if no positive primary line has its (store, product,
+    order time). ``cutoff`` is an instant, ``local_midnight`` the naive
+    store-local start of the cutoff's day.
+    """
+    prim = positive_orders(lines).dropDuplicates(["line_id"])
+    recs = unseen_orders(records.dropDuplicates(["record_id"]), lines)
+    arrived = (prim.select("store_id", "sku_id", "order_date", "qty", F.col("loaded_at").alias("arrived_at"))
+               .unionByName(recs.select("store_id", "sku_id", "order_date", "qty",
+                                        F.col("recorded_at").alias("arrived_at"))))
+    late = arrived.where((F.col("arrived_at") > F.lit(cutoff))
+                         & (F.col("order_date") < F.lit(local_midnight).cast("timestamp_ntz"))
+                         & F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
+    return (late.groupBy("store_id", "sku_id")
+            .agg(F.count(F.lit(1)).alias("late_lines"), F.sum("qty").alias("late_qty"),
+                 F.min("order_date").alias("earliest_order_date")))

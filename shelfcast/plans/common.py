@@ -64,3 +64,43 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: tup
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the merged order history, used by the jobs'
+# SQL statements below them as a common table expression. The tables are
+# views named like the input tables.
+MERGED_HISTORY_CTE = """
+pos_lines AS (SELECT * FROM order_lines WHERE qty > 0 AND NOT isnan(qty)),
+pos_records AS (SELECT * FROM order_records WHERE qty > 0 AND NOT isnan(qty)),
+merged AS (
+  SELECT 'primary' AS feed, line_id AS source_id, store_id, sku_id, sku_name, unit, order_date, qty
+  FROM pos_lines
+  UNION ALL
+  SELECT 'supplement' AS feed, record_id AS source_id, store_id, sku_id, sku_name, unit, order_date, qty
+  FROM pos_records s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM pos_lines p
+    WHERE p.store_id IS NOT DISTINCT FROM s.store_id AND p.sku_id IS NOT DISTINCT FROM s.sku_id
+      AND p.order_date IS NOT DISTINCT FROM s.order_date))
+"""
+
+# Holiday features of any day d, as scalar expressions over the holiday list.
+HOLIDAY_CTE = """
+hol AS (SELECT DISTINCT holiday_date AS h FROM holidays WHERE holiday_date IS NOT NULL),
+runs AS (
+  SELECT min(h) AS run_start, max(h) AS run_end
+  FROM (SELECT h, h - CAST(row_number() OVER (ORDER BY h) AS INTEGER) AS g FROM hol)
+  GROUP BY g)
+"""
+
+
+def holiday_columns_sql(day: str) -> str:
+    """SELECT-list fragment with the four holiday features of the date expression ``day``."""
+    d2h = f"coalesce((SELECT min(h - {day}) FROM hol WHERE h > {day} AND h <= {day} + 7), 8)"
+    return f"""
+  CAST(CASE WHEN {day} IN (SELECT h FROM hol) THEN 1 ELSE 0 END AS INTEGER) AS is_holiday,
+  CAST(CASE WHEN {d2h} <= 3 THEN 1 ELSE 0 END AS INTEGER) AS is_pre_holiday,
+  CAST({d2h} AS INTEGER) AS days_to_holiday,
+  CAST(CASE WHEN {d2h} <= 3 THEN coalesce(
+    (SELECT run_end - {day} FROM runs WHERE {day} + 1 BETWEEN run_start AND run_end), 0)
+    ELSE 0 END AS INTEGER) AS holiday_length"""
