@@ -18,3 +18,21 @@ def store_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     dim = src.store_dimension(t.store_regions(), t.store_profiles(), t.region_coords())
     cols = dim.columns
     return write_table(dim, spark, "store_dimension").select(*cols)
+
+
+# Reference SQL (DuckDB) of the store jobs.
+READ_STORE_PROFILES_SQL = """
+SELECT store_id, name, zone, ratios.residential AS residential, ratios.commercial AS commercial,
+  ratios.industrial AS industrial, ratios.school AS school, ratios.office AS office, total_poi
+FROM store_profiles
+"""
+
+STORE_DIMENSION_LOAD_SQL = """
+WITH flat AS (""" + READ_STORE_PROFILES_SQL + """),
+ids AS (SELECT store_id FROM store_regions UNION SELECT store_id FROM store_profiles)
+SELECT i.store_id, r.region,
+  CASE WHEN r.region IS NULL THEN NULL ELSE r.region IN (SELECT region FROM region_coords) END AS region_known,
+  f.name, f.zone, f.residential, f.commercial, f.industrial, f.school, f.office, f.total_poi,
+  CAST(f.residential + f.commercial + f.industrial + f.school + f.office AS INTEGER) AS ratio_sum
+FROM ids i LEFT JOIN store_regions r ON i.store_id = r.store_id LEFT JOIN flat f ON i.store_id = f.store_id
+"""

@@ -37,6 +37,8 @@ def _norm_value(v):
             import datetime as dt
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if hasattr(v, "tolist") and not isinstance(v, (int, float)):
+        return _norm_value(v.tolist())
     if isinstance(v, (bool,)):
         return int(v)
     if hasattr(v, "item"):
