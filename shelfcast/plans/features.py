@@ -7,11 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import DEFAULT_MODEL, FEATURES
+from shelfcast.config import DEFAULT_MODEL, FEATURES, SCORING_KEYWORDS, TRAINING_KEYWORDS
 from shelfcast.functions.rounding import round_exact
 from shelfcast.operators import features as ops
 from shelfcast.operators.model import split_holdout as add_holdout
-from shelfcast.plans.common import merged_history, raw_order_days, resolve_day, tables, weather, write_table
+from shelfcast.plans.common import (
+    HOLIDAY_CTE, MERGED_HISTORY_CTE, holiday_columns_sql, merged_history, raw_order_days, resolve_day, tables,
+    weather, write_table,
+)
+from shelfcast.plans.weather import ARCHIVE_ROWS_CTE, AS_OF_CTE, SUMMARY_CTE
 from shelfcast.sources.tables import TableSet
 
 
@@ -77,3 +81,113 @@ def mean_baseline_mae(spark: SparkSession, root: str) -> DataFrame:
     out = hold.agg(F.avg(F.abs(F.col("qty") - train_mean)).alias("baseline_mae"),
                    F.count(F.lit(1)).alias("n_holdout"))
     return out.select(train_mean.alias("train_mean"), "baseline_mae", "n_holdout")
+
+
+# Reference SQL (DuckDB) of the feature tables.
+def _keyword_sql(rules) -> str:
+    parts = []
+    for flag, words in rules.items():
+        cond = " OR ".join(f"contains(sku_name, '{w}')" for w in words)
+        parts.append(f"CAST(coalesce({cond}, FALSE) AS INTEGER) AS {flag}")
+    return ",\n  ".join(parts)
+
+
+_CALENDAR_SQL = """
+  CAST(month(order_date) AS INTEGER) AS month, CAST(quarter(order_date) AS INTEGER) AS quarter,
+  CAST(isodow(order_date) - 1 AS INTEGER) AS day_of_week,
+  CAST(CASE WHEN day(order_date) >= 25 THEN 1 ELSE 0 END AS INTEGER) AS is_month_end,
+  CAST(CASE WHEN month(order_date) IN (5, 6, 7, 8) THEN 1 ELSE 0 END AS INTEGER) AS is_summer,
+  CAST(CASE WHEN month(order_date) IN (11, 12, 1, 2) THEN 1 ELSE 0 END AS INTEGER) AS is_winter"""
+
+ENRICHED_CTE = f"""
+{MERGED_HISTORY_CTE}, {ARCHIVE_ROWS_CTE}, {HOLIDAY_CTE},
+days AS (SELECT DISTINCT CAST(order_date AS DATE) AS day FROM merged WHERE order_date IS NOT NULL),
+hfeat AS (SELECT day, {holiday_columns_sql('day')} FROM days),
+enriched AS (
+  SELECT m.*, r.region, coalesce(w.temp_max, 28.0) AS temp_max, coalesce(w.temp_min, 22.0) AS temp_min,
+    coalesce(w.rain_mm, 0.0) AS rain_mm, {_CALENDAR_SQL},
+    h.is_holiday, h.is_pre_holiday, h.days_to_holiday, h.holiday_length,
+    {_keyword_sql(TRAINING_KEYWORDS)}
+  FROM merged m LEFT JOIN store_regions r ON m.store_id = r.store_id
+  LEFT JOIN weather w ON w.region = r.region AND w.date = CAST(m.order_date AS DATE)
+  JOIN hfeat h ON h.day = CAST(m.order_date AS DATE)
+  WHERE m.order_date IS NOT NULL)
+"""
+
+_SERIES_ORDER = "order_date, CASE WHEN feed = 'primary' THEN 0 ELSE 1 END, source_id"
+
+TRAINING_FEATURES_CTE = f"""
+{ENRICHED_CTE},
+lagged AS (
+  SELECT feed, source_id, order_date, store_id, sku_id,
+    CASE WHEN count(qty) OVER w90 >= 3 THEN avg(qty) OVER w90 END AS h90,
+    CASE WHEN count(qty) OVER w180 >= 5 THEN avg(qty) OVER w180 END AS h180,
+    row_number() OVER (PARTITION BY store_id, sku_id ORDER BY {_SERIES_ORDER}) AS rn
+  FROM merged WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND order_date IS NOT NULL
+  WINDOW w90 AS (PARTITION BY store_id, sku_id ORDER BY {_SERIES_ORDER} ROWS BETWEEN 90 PRECEDING AND 1 PRECEDING),
+         w180 AS (PARTITION BY store_id, sku_id ORDER BY {_SERIES_ORDER} ROWS BETWEEN 180 PRECEDING AND 1 PRECEDING)),
+lagged_one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed, source_id, rn) AS k FROM lagged) WHERE k = 1),
+features AS (
+  SELECT e.*, coalesce(l.h90, (SELECT avg(qty) FROM merged)) AS hist_avg_90d,
+    coalesce(l.h180, (SELECT avg(qty) FROM merged)) AS hist_avg_180d
+  FROM (SELECT *, CASE WHEN store_id IS NOT NULL AND sku_id IS NOT NULL THEN row_number() OVER (
+          PARTITION BY store_id, sku_id ORDER BY {_SERIES_ORDER}) END AS rn FROM enriched) e
+  LEFT JOIN lagged_one l ON e.store_id = l.store_id AND e.sku_id = l.sku_id AND e.rn = l.rn)
+"""
+
+_FEATURE_LIST = ", ".join(FEATURES)
+
+ENRICHED_ORDER_LINES_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT feed, source_id, store_id, sku_id, sku_name, order_date, qty, region, temp_max, temp_min, rain_mm,
+  month, quarter, day_of_week, is_month_end, is_summer, is_winter, is_holiday, is_pre_holiday, days_to_holiday,
+  holiday_length, is_drink, is_beer, is_liquor, is_food
+FROM enriched
+"""
+
+TRAINING_MATRIX_SQL = f"WITH {TRAINING_FEATURES_CTE} SELECT {_FEATURE_LIST}, qty FROM features"
+
+TRAINING_FEATURES_BUILD_SQL = (f"WITH {TRAINING_FEATURES_CTE} SELECT feed, source_id, store_id, sku_id, "
+                               f"order_date, {_FEATURE_LIST}, qty FROM features")
+
+HOLDOUT_MAE_SQL = f"""
+WITH {TRAINING_FEATURES_CTE},
+hold AS (SELECT qty, hist_avg_90d FROM features WHERE source_id % 100 < 15),
+agg AS (SELECT avg(abs(qty - hist_avg_90d)) AS mae, count(*) AS n FROM hold)
+SELECT mae, n, CAST(printf('%.2f', mae) AS DOUBLE) AS mae_2dp FROM agg
+"""
+
+MEAN_BASELINE_MAE_SQL = f"""
+WITH {TRAINING_FEATURES_CTE},
+tm AS (SELECT avg(qty) AS train_mean FROM features WHERE source_id % 100 >= 15)
+SELECT tm.train_mean, avg(abs(f.qty - tm.train_mean)) AS baseline_mae, count(*) AS n_holdout
+FROM features f, tm WHERE f.source_id % 100 < 15 GROUP BY tm.train_mean
+"""
+
+SCORING_MATRIX_SQL = f"""
+WITH {MERGED_HISTORY_CTE}, {HOLIDAY_CTE}, {AS_OF_CTE}, {SUMMARY_CTE},
+hist AS (SELECT m.* FROM merged m, run WHERE CAST(m.order_date AS DATE) <= run.as_of),
+prof AS (
+  SELECT store_id, sku_id,
+    arg_min(sku_name, struct_pack(a := order_date, b := CASE WHEN feed = 'primary' THEN 0 ELSE 1 END,
+            c := source_id)) FILTER (WHERE sku_name IS NOT NULL) AS sku_name,
+    avg(qty) AS mean_qty
+  FROM hist WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+rl AS (
+  SELECT store_id, sku_id, qty, row_number() OVER (PARTITION BY store_id, sku_id ORDER BY order_date DESC,
+    CASE WHEN feed = 'primary' THEN 0 ELSE 1 END DESC, source_id DESC) AS r
+  FROM hist WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND order_date IS NOT NULL),
+recent AS (SELECT store_id, sku_id, avg(qty) AS recent_mean FROM rl WHERE r <= 10 GROUP BY 1, 2),
+cal AS (SELECT as_of AS order_date, {holiday_columns_sql('as_of')} FROM run),
+calx AS (SELECT *, {_CALENDAR_SQL} FROM cal)
+SELECT p.store_id, p.sku_id, coalesce(y.temp_max, 28.0) AS temp_max, coalesce(y.temp_min, 22.0) AS temp_min,
+  coalesce(y.rain_mm, 0.0) AS rain_mm, c.month, c.day_of_week, c.is_month_end, c.is_summer, c.is_winter,
+  c.quarter, c.is_holiday, c.is_pre_holiday, c.days_to_holiday, c.holiday_length,
+  {_keyword_sql(SCORING_KEYWORDS)},
+  coalesce(t.recent_mean, (SELECT avg(qty) FROM hist)) AS hist_avg_90d,
+  coalesce(p.mean_qty, (SELECT avg(qty) FROM hist)) AS hist_avg_180d
+FROM prof p JOIN recent t ON p.store_id = t.store_id AND p.sku_id = t.sku_id
+LEFT JOIN store_regions r ON p.store_id = r.store_id
+LEFT JOIN summary y ON y.region = coalesce(r.region, 'river_delta'), calx c
+"""
