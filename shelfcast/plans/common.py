@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.orders import merge_orders
-from shelfcast.session import output_path
 from shelfcast.sources.orders import PRIMARY_COLUMNS
 from shelfcast.sources.tables import TableSet
 from shelfcast.sources.weather import decode_weather_archive
@@ -50,10 +49,11 @@ def resolve_day(t: TableSet, as_of: dt.date | str | None) -> dt.date:
     return as_of
 
 
-def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: tuple[str, ...] = (),
+def write_table(df: DataFrame, t: TableSet, name: str, partition_by: tuple[str, ...] = (),
                 mode: str = "overwrite") -> DataFrame:
-    """Write a job's table under the shared output folder and return it read back."""
-    path = output_path(spark, "tables", name)
+    """Write a job's table under the inputs' output folder and return it read back."""
+    spark = t.spark
+    path = t.output("tables", name)
     if partition_by:
         # Range-partition on the partition columns so each task writes a
         # contiguous run of partitions (few files) while large partitions

@@ -41,10 +41,11 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def training_features_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the identified feature table partitioned by month of order date; return it read back."""
-    feats = training_features(tables(spark, root))
+    t = tables(spark, root)
+    feats = training_features(t)
     cols = feats.columns
     feats = feats.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-    return write_table(feats, spark, "training_features", partition_by=("order_month",)).select(*cols)
+    return write_table(feats, t, "training_features", partition_by=("order_month",)).select(*cols)
 
 
 def scoring_matrix(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:

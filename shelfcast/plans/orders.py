@@ -56,7 +56,7 @@ def order_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of each feed by reason, written as the run's quality report."""
     t = tables(spark, root)
     report = ops.order_quality_report(t.order_lines(), t.order_records())
-    return write_table(report.coalesce(1), spark, "order_quality_report").select("feed", "reason", "rows", "qty")
+    return write_table(report.coalesce(1), t, "order_quality_report").select("feed", "reason", "rows", "qty")
 
 
 def _valid_line(df: DataFrame) -> F.Column:
@@ -93,19 +93,21 @@ def order_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     Both outputs are fully overwritten, so a rerun or a restart after a
     failure gives the same table.
     """
-    clean, quarantine = clean_order_lines(tables(spark, root).order_lines())
-    write_table(quarantine, spark, "order_lines_quarantine")
-    out = write_table(clean, spark, "order_lines_clean", partition_by=("order_day",))
+    t = tables(spark, root)
+    clean, quarantine = clean_order_lines(t.order_lines())
+    write_table(quarantine, t, "order_lines_quarantine")
+    out = write_table(clean, t, "order_lines_clean", partition_by=("order_day",))
     return out.select(*CLEAN_COLUMNS)
 
 
 def order_records_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load the optional supplementary records: one row per record_id, positive quantities only."""
-    recs = tables(spark, root).order_records().dropDuplicates(["record_id"])
+    t = tables(spark, root)
+    recs = t.order_records().dropDuplicates(["record_id"])
     keep = ops.is_positive(F.col("qty"))
     write_table(recs.where(~keep).withColumn("problem", F.lit("qty_not_positive_or_missing")),
-                spark, "order_records_quarantine")
-    out = write_table(recs.where(keep).select("record_id", *ORDER_KEY_COLUMNS), spark, "order_records_clean")
+                t, "order_records_quarantine")
+    out = write_table(recs.where(keep).select("record_id", *ORDER_KEY_COLUMNS), t, "order_records_clean")
     return out.select("record_id", *ORDER_KEY_COLUMNS)
 
 

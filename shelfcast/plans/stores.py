@@ -17,7 +17,7 @@ def store_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     dim = src.store_dimension(t.store_regions(), t.store_profiles(), t.region_coords())
     cols = dim.columns
-    return write_table(dim, spark, "store_dimension").select(*cols)
+    return write_table(dim, t, "store_dimension").select(*cols)
 
 
 # Reference SQL (DuckDB) of the store jobs.

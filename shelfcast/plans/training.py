@@ -29,7 +29,6 @@ from shelfcast.plans.common import merged_history, raw_order_days, resolve_day,
 from shelfcast.plans.features import training_features
 from shelfcast.plans.reports import run_counts
 from shelfcast.plans.suggestions import publish
-from shelfcast.session import output_path
 from shelfcast.sources.orders import PRIMARY_COLUMNS
 from shelfcast.sources.tables import TableSet
 from shelfcast.operators.orders import merge_orders
@@ -93,11 +92,11 @@ def train_demand_model(spark: SparkSession, root: str, settings: ModelSettings =
                            err.select("mae").scalar().alias("holdout_mae"),
                            err.select("baseline_mae").scalar().alias("baseline_mae"))
     info = write_table(result.withColumn("holdout_mae_2dp", round_exact(F.col("holdout_mae"), 2)),
-                       spark, "model_runs/latest")
+                       t, "model_runs/latest")
     curve = mops.validation_curve(model, ho, 100)
     spark.createDataFrame(curve, "rounds int, holdout_rmse double").write.mode("overwrite").parquet(
-        output_path(spark, "tables", "model_runs", "latest_curve"))
-    model.write().overwrite().save(output_path(spark, "models", "latest"))
+        t.output("tables", "model_runs", "latest_curve"))
+    model.write().overwrite().save(t.output("models", "latest"))
     return info.select("n_train", "n_holdout", "holdout_mae", "baseline_mae")
 
 
@@ -140,10 +139,10 @@ def daily_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | Non
     """The daily run: retrain on history up to ``as_of``, publish ranked suggestions and a run summary."""
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    doc = output_path(spark, "published", f"predictions/as_of={day.isoformat()}")
+    doc = t.output("published", f"predictions/as_of={day.isoformat()}")
     ranked = _daily(t, merged_history(t), day, settings, default_region, doc)
-    write_table(run_counts(t, day), spark, f"run_summary/as_of={day.isoformat()}")
-    out = write_table(ranked, spark, f"suggestions/as_of={day.isoformat()}")
+    write_table(run_counts(t, day), t, f"run_summary/as_of={day.isoformat()}")
+    out = write_table(ranked, t, f"suggestions/as_of={day.isoformat()}")
     return out.select(*SUGGESTION_COLUMNS)
 
 
@@ -153,7 +152,7 @@ def score_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | Non
     """Score with the model saved by the training job (trained now if none is saved) and publish."""
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    path = model_path or output_path(spark, "models", "latest")
+    path = model_path or t.output("models", "latest")
     try:
         model = PipelineModel.load(path)
     except Exception:
@@ -161,9 +160,9 @@ def score_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | Non
         model = PipelineModel.load(path)
     merged = merged_history(t)
     ranked = _suggestions(model, _scoring_matrix(t, merged, day, default_region))
-    info = spark.read.parquet(output_path(spark, "tables", "model_runs", "latest")).first()
+    info = spark.read.parquet(t.output("tables", "model_runs", "latest")).first()
     mae = info["holdout_mae_2dp"] if info is not None else 0.0
-    publish(ranked, t.holidays(), day, mae, output_path(spark, "published", "predictions_scored"))
+    publish(ranked, t.holidays(), day, mae, t.output("published", "predictions_scored"))
     return ranked
 
 
@@ -173,14 +172,15 @@ def suggestion_archive_upsert(spark: SparkSession, root: str, as_of: dt.date | N
     """Replace the archive partition of ``as_of`` with that day's suggestions; other days stay."""
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    doc = output_path(spark, "published", f"predictions/as_of={day.isoformat()}")
+    doc = t.output("published", f"predictions/as_of={day.isoformat()}")
     ranked = _daily(t, merged_history(t), day, settings, default_region, doc)
-    return _replace_days(spark, ranked.withColumn("as_of", F.lit(day)), "suggestion_archive")
+    return _replace_days(t, ranked.withColumn("as_of", F.lit(day)), "suggestion_archive")
 
 
-def _replace_days(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+def _replace_days(t: TableSet, rows: DataFrame, name: str) -> DataFrame:
     """Dynamic partition overwrite by ``as_of``: only the days present in ``rows`` are replaced."""
-    path = output_path(spark, "tables", name)
+    spark = t.spark
+    path = t.output("tables", name)
     (rows.select("as_of", *SUGGESTION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
     back = spark.read.parquet(path)
@@ -211,13 +211,13 @@ def backfill_suggestions(spark: SparkSession, root: str, from_date: dt.date | No
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
     def one_day(day: dt.date) -> None:
-        doc = output_path(spark, "published", f"backfill_predictions/as_of={day.isoformat()}")
+        doc = t.output("published", f"backfill_predictions/as_of={day.isoformat()}")
         ranked = _daily(t, known_by(t, day), day, settings, default_region, doc)
-        _replace_days(spark, ranked.withColumn("as_of", F.lit(day)), "suggestion_backfill")
+        _replace_days(t, ranked.withColumn("as_of", F.lit(day)), "suggestion_backfill")
 
     with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(days))) as pool:
         list(pool.map(one_day, days))
-    back = spark.read.parquet(output_path(spark, "tables", "suggestion_backfill"))
+    back = spark.read.parquet(t.output("tables", "suggestion_backfill"))
     back = back.select(F.col("as_of").cast("date"), *SUGGESTION_COLUMNS)
     return back.where(F.col("as_of").between(F.lit(start), F.lit(end)))
 
@@ -260,7 +260,7 @@ def walk_forward_backtest(spark: SparkSession, root: str, first_month: str = "20
     with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(months)))) as pool:
         rows = [r for r in pool.map(one_month, months) if r is not None]
     schema = "month date, train_lines bigint, test_lines bigint, baseline_mae double, mae double"
-    return write_table(spark.createDataFrame(rows, schema).coalesce(1), spark, "walk_forward_backtest")
+    return write_table(spark.createDataFrame(rows, schema).coalesce(1), t, "walk_forward_backtest")
 
 
 def planted_signal_check(spark: SparkSession, root: str,

@@ -11,7 +11,6 @@ from shelfcast.operators import weather as ops
 from shelfcast.operators.features import history_up_to
 from shelfcast.operators.history import series_lines
 from shelfcast.plans.common import MERGED_HISTORY_CTE, merged_history, resolve_day, tables, weather, write_table
-from shelfcast.session import output_path
 from shelfcast.sources import weather as src
 from shelfcast.sources.sinks import write_weather_snapshot as write_snapshot_doc
 
@@ -32,8 +31,8 @@ def decode_forecast(spark: SparkSession, root: str) -> DataFrame:
 def weather_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Region-day weather table (latest fetch wins), invalid payloads quarantined; both overwritten."""
     t = tables(spark, root)
-    write_table(src.archive_quarantine(t.weather_archive()), spark, "weather_archive_quarantine")
-    out = write_table(weather(t), spark, "weather_daily")
+    write_table(src.archive_quarantine(t.weather_archive()), t, "weather_archive_quarantine")
+    out = write_table(weather(t), t, "weather_daily")
     return out.select("region", "date", "temp_max", "temp_min", "rain_mm")
 
 
@@ -44,7 +43,7 @@ def forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
     recorded in their own table.
     """
     t = tables(spark, root)
-    path = output_path(spark, "tables", "forecast_days")
+    path = t.output("tables", "forecast_days")
     decoded = src.decode_forecast(t.weather_forecasts())
     try:
         stored = spark.read.parquet(path).select("region", "fetched_at").distinct()
@@ -53,7 +52,7 @@ def forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
     decoded.write.mode("append").parquet(path)
-    write_table(src.forecast_parse_failures(t.weather_forecasts()), spark, "forecast_parse_failures")
+    write_table(src.forecast_parse_failures(t.weather_forecasts()), t, "forecast_parse_failures")
     cols = ["region", "fetched_at", "day_index", "forecast_date", "temp_max", "temp_min", "rain_mm",
             "rain_prob", "weather_code", "n_temp_max", "n_temp_min", "n_rain", "n_prob", "n_code"]
     return spark.read.parquet(path).select(*cols)
@@ -125,7 +124,7 @@ def weather_snapshot_publish(spark: SparkSession, root: str, as_of: dt.date | No
     t = tables(spark, root)
     day = resolve_day(t, as_of)
     snap = ops.weather_snapshot(t.weather_forecasts(), t.region_coords(), day, _stamp(day, updated))
-    return write_snapshot_doc(snap, _stamp(day, updated), output_path(spark, "published", "weather_snapshot"))
+    return write_snapshot_doc(snap, _stamp(day, updated), t.output("published", "weather_snapshot"))
 
 
 def write_weather_snapshot(spark: SparkSession, root: str, as_of: dt.date | None = None,

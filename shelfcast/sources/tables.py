@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import output_path
 from shelfcast.sources import orders, schemas
 
 
@@ -14,6 +17,15 @@ class TableSet:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @property
+    def tag(self) -> str:
+        """Short stable name of this input folder, so outputs of different inputs never mix."""
+        return hashlib.sha1(self.root.encode()).hexdigest()[:12]
+
+    def output(self, *parts: str) -> str:
+        """Path of an output derived from these inputs, under the session's shared folder."""
+        return output_path(self.spark, "datasets", self.tag, *parts)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
