@@ -78,13 +78,20 @@ def sku_name_variants(merged: DataFrame) -> DataFrame:
                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
 
 
-def approx_series_count(merged: DataFrame, store_regions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated active store-product series per region and month (HyperLogLog++), exact line counts."""
+def approx_series_count(merged: DataFrame, store_regions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated active store-product series per region and month, exact line counts.
+
+    A mergeable HLL sketch per group (``hll_sketch_agg``) is built map-side,
+    so no group ships its distinct pairs through a shuffle. Small groups are
+    counted exactly by the sketch's coupon list; large ones have a relative
+    standard error of 1.04 / sqrt(2 ** lg_config_k) (0.8% at the default).
+    """
     lines = merged.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull()
                          & F.col("order_date").isNotNull())
     lines = assign_region(lines, store_regions)
+    pair = F.xxhash64("store_id", "sku_id")
     return (lines.groupBy("region", month_start("order_date").alias("month"))
-            .agg(F.approx_count_distinct(F.struct("store_id", "sku_id"), rsd).alias("series"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_config_k)).alias("series"),
                  F.count(F.lit(1)).alias("lines")))
 
 
