@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,36 +45,47 @@ def _split(feats: DataFrame, settings: ModelSettings) -> tuple[DataFrame, DataFr
     return flagged.where(~F.col("is_holdout")), flagged.where(F.col("is_holdout"))
 
 
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` (the identified feature rows) materialised while a job trains and evaluates on it."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def train(feats: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Split identified feature rows, fit on the training part; returns (model, train, holdout)."""
     tr, ho = _split(feats, settings)
     return mops.fit_model(tr, settings), tr, ho
 
 
-def _errors(model: PipelineModel, rows: DataFrame, train_rows: DataFrame) -> DataFrame:
-    """One row: n, model MAE and the MAE of predicting the training mean, over ``rows``."""
-    train_mean = train_rows.agg(F.avg("qty")).scalar()
+def _errors(model: PipelineModel, rows: DataFrame, train_rows: DataFrame) -> Row:
+    """n, model MAE and the MAE of predicting the training mean, over ``rows`` (one small row)."""
+    train_mean = train_rows.agg(F.avg("qty")).first()[0]
     scored = mops.score(model, rows)
-    out = scored.agg(F.count(F.lit(1)).alias("n"),
-                     F.avg(F.abs(F.col("qty") - F.col("prediction"))).alias("mae"),
-                     F.avg(F.abs(F.col("qty") - train_mean)).alias("baseline_mae"))
-    return out
+    return scored.agg(F.count(F.lit(1)).alias("n"),
+                      F.avg(F.abs(F.col("qty") - F.col("prediction"))).alias("mae"),
+                      F.avg(F.abs(F.col("qty") - F.lit(train_mean))).alias("baseline_mae")).first()
 
 
 def fit_model(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
     """Fit on the training part of the split and report in-sample error against the mean."""
-    model, tr, _ = train(training_features(tables(spark, root)), settings)
-    err = _errors(model, tr, tr)
-    return err.select(F.col("n").alias("n_rows"), F.lit(settings.rounds).alias("n_rounds"),
-                      F.lit(settings.max_depth).alias("max_depth"),
-                      F.col("mae").alias("train_mae"), "baseline_mae")
+    with cached(training_features(tables(spark, root))) as feats:
+        model, tr, _ = train(feats, settings)
+        err = _errors(model, tr, tr)
+    schema = "n_rows bigint, n_rounds int, max_depth int, train_mae double, baseline_mae double"
+    return spark.createDataFrame([(err["n"], settings.rounds, settings.max_depth, err["mae"], err["baseline_mae"])],
+                                 schema)
 
 
 def validation_curve(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_MODEL,
                      every: int = 100) -> DataFrame:
     """Holdout RMSE after every ``every`` rounds of the full model."""
-    model, _, ho = train(training_features(tables(spark, root)), settings)
-    curve = mops.validation_curve(model, ho, every)
+    with cached(training_features(tables(spark, root))) as feats:
+        model, _, ho = train(feats, settings)
+        curve = mops.validation_curve(model, ho, every)
     schema = T.StructType([T.StructField("rounds", T.IntegerType()), T.StructField("holdout_rmse", T.DoubleType())])
     return spark.createDataFrame(curve, schema)
 
@@ -81,19 +94,15 @@ def train_demand_model(spark: SparkSession, root: str, settings: ModelSettings =
                        as_of: dt.date | None = None) -> DataFrame:
     """Train on the seeded split, save the model, record the error curve and holdout MAE."""
     t = tables(spark, root)
-    feats = training_features(t, as_of)
-    model, tr, ho = train(feats, settings)
-    err = _errors(model, ho, tr)
-    counts = feats.agg(F.count(F.lit(1)).alias("n_all"),
-                       F.count(F.when(mops.holdout_flag(settings.seed, settings.holdout_fraction,
-                                                        F.col("feed"), F.col("source_id")), 1)).alias("n_holdout"))
-    report = counts.select((F.col("n_all") - F.col("n_holdout")).alias("n_train"), "n_holdout")
-    result = report.select("n_train", "n_holdout",
-                           err.select("mae").scalar().alias("holdout_mae"),
-                           err.select("baseline_mae").scalar().alias("baseline_mae"))
+    with cached(training_features(t, as_of)) as feats:
+        model, tr, ho = train(feats, settings)
+        err = _errors(model, ho, tr)
+        n_train = tr.count()
+        curve = mops.validation_curve(model, ho, 100)
+    result = spark.createDataFrame([(n_train, err["n"], err["mae"], err["baseline_mae"])],
+                                   "n_train bigint, n_holdout bigint, holdout_mae double, baseline_mae double")
     info = write_table(result.withColumn("holdout_mae_2dp", round_exact(F.col("holdout_mae"), 2)),
                        t, "model_runs/latest")
-    curve = mops.validation_curve(model, ho, 100)
     spark.createDataFrame(curve, "rounds int, holdout_rmse double").write.mode("overwrite").parquet(
         t.output("tables", "model_runs", "latest_curve"))
     model.write().overwrite().save(t.output("models", "latest"))
@@ -116,7 +125,8 @@ def score_series(spark: SparkSession, root: str, as_of: dt.date | None = None,
     """Raw model prediction for each scoring row of ``as_of``."""
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    model, _, _ = train(training_features(t), settings)
+    with cached(training_features(t)) as feats:
+        model, _, _ = train(feats, settings)
     scored = mops.score(model, _scoring_matrix(t, merged_history(t), day, default_region))
     return scored.select("store_id", "sku_id", "prediction")
 
@@ -126,8 +136,9 @@ def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettin
     """Train on history up to ``as_of``, score every series, publish the document; flat rows back."""
     hist = fops.history_up_to(merged, as_of)
     feats = fops.training_features(hist, t.store_regions(), weather(t), t.holidays(), raw_order_days(t))
-    model, tr, ho = train(feats, settings)
-    mae = _errors(model, ho, tr).first()["mae"]
+    with cached(feats) as kept:
+        model, tr, ho = train(kept, settings)
+        mae = _errors(model, ho, tr)["mae"]
     ranked = _suggestions(model, _scoring_matrix(t, hist, as_of, default_region))
     publish(ranked, t.holidays(), as_of, round(mae, 2) if mae is not None else 0.0, path)
     return ranked
@@ -237,7 +248,6 @@ def walk_forward_backtest(spark: SparkSession, root: str, first_month: str = "20
                           last_month: str = "2026-06", settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
     """Per month: train on rows dated before it, predict its rows, compare with the training mean."""
     t = tables(spark, root)
-    feats = training_features(t)
     months = []
     m = _month(first_month)
     while m <= _month(last_month):
@@ -253,12 +263,13 @@ def walk_forward_backtest(spark: SparkSession, root: str, first_month: str = "20
         if n_test == 0:
             return None
         model = mops.fit_model(tr, settings)
-        row = _errors(model, te, tr).first()
+        row = _errors(model, te, tr)
         n_train = tr.count()
         return (month, n_train, row["n"], row["baseline_mae"], row["mae"])
 
-    with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(months)))) as pool:
-        rows = [r for r in pool.map(one_month, months) if r is not None]
+    with cached(training_features(t)) as feats:
+        with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(months)))) as pool:
+            rows = [r for r in pool.map(one_month, months) if r is not None]
     schema = "month date, train_lines bigint, test_lines bigint, baseline_mae double, mae double"
     return write_table(spark.createDataFrame(rows, schema).coalesce(1), t, "walk_forward_backtest")
 
@@ -273,7 +284,8 @@ def planted_signal_check(spark: SparkSession, root: str,
     feats = training_features(tables(spark, root))
     planted = feats.withColumn("qty", (F.lit(10) + 8 * F.col("is_summer") + 5 * F.col("is_pre_holiday")
                                        + F.pmod(F.col("source_id"), F.lit(3))).cast("double"))
-    model, tr, ho = train(planted, settings)
-    err = _errors(model, ho, tr)
-    return err.select(F.col("mae").alias("holdout_mae"), "baseline_mae")
+    with cached(planted) as kept:
+        model, tr, ho = train(kept, settings)
+        err = _errors(model, ho, tr)
+    return spark.createDataFrame([(err["mae"], err["baseline_mae"])], "holdout_mae double, baseline_mae double")
 
