@@ -16,14 +16,23 @@ from shelfcast.plans.common import (
     weather, write_table,
 )
 from shelfcast.plans.weather import ARCHIVE_ROWS_CTE, AS_OF_CTE, SUMMARY_CTE
+from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import TableSet
 
 
 def training_features(t: TableSet, as_of: dt.date | None = None) -> DataFrame:
-    """Identified feature rows of every dated merged line (up to ``as_of`` when given)."""
+    """Identified feature rows of every dated merged line (up to ``as_of`` when given).
+
+    The merged history feeds the series numbering, the lagged means, the
+    lines outside any series and the global mean; it is checkpointed once to
+    the shared folder so the feed merge (an anti join over both feeds) runs a
+    single time and a lost executor recomputes from the checkpoint.
+    """
+    ensure_checkpoint_dir(t.spark)
     merged = merged_history(t)
     if as_of is not None:
         merged = ops.history_up_to(merged, as_of)
+    merged = merged.checkpoint()
     return ops.training_features(merged, t.store_regions(), weather(t), t.holidays(), raw_order_days(t))
 
 

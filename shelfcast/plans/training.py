@@ -37,7 +37,7 @@ from shelfcast.operators.orders import merge_orders
 
 SUGGESTION_COLUMNS = ("store_id", "sku_id", "sku_name", "unit", "xgb_pred", "rank")
 PLANTED_ROUNDS = 40
-FIT_THREADS = 4
+FIT_THREADS = 6
 
 
 def _split(feats: DataFrame, settings: ModelSettings) -> tuple[DataFrame, DataFrame]:
