@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfcast.config import (
     DEFAULT_RAIN_MM, DEFAULT_SCORING_REGION, DEFAULT_TEMP_MAX, DEFAULT_TEMP_MIN,
@@ -184,6 +185,31 @@ def weather_gap_report(coverage: DataFrame, weather: DataFrame) -> DataFrame:
             .withColumn("missing_days", (F.col("span_days") - F.col("observed_days")).cast("int")))
 
 
+def weather_refetch_plan(coverage: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Date ranges of daily history to fetch again, per region.
+
+    ``coverage`` is ``weather_coverage`` output and ``gaps`` is
+    ``weather_gap_report`` output. Every month with a missing day needs a
+    re-fetch; runs of consecutive such months collapse into one request
+    range, clipped to the order span, so a region asks once per unbroken run.
+    The window is per region over at most one row per month of the span.
+    """
+    months = gaps.where(F.col("missing_days") > 0).select(
+        "region", "month", "missing_days",
+        (F.year("month") * 12 + F.month("month")).alias("_m"))
+    run = F.col("_m") - F.row_number().over(Window.partitionBy("region").orderBy("_m"))
+    runs = (months.withColumn("_run", run)
+            .groupBy("region", "_run")
+            .agg(F.min("month").alias("_first"), F.last_day(F.max("month")).alias("_last"),
+                 F.sum("missing_days").cast("int").alias("missing_days"),
+                 F.count(F.lit(1)).cast("int").alias("months")))
+    return (runs.join(coverage, "region", "inner")
+            .select("region", "lat", "lon",
+                    F.greatest("_first", "start_date").alias("start_date"),
+                    F.least("_last", "end_date").alias("end_date"),
+                    "months", "missing_days"))
+
+
 def forecast_skill(decoded: DataFrame, weather: DataFrame, max_lead: int = SNAPSHOT_DAYS - 1) -> DataFrame:
     """Mean absolute forecast error per region and lead day against observed weather.
 

@@ -69,6 +69,13 @@ def weather_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.weather_gap_report(cov, weather(t))
 
 
+def weather_refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, the day ranges of the order span whose daily history must be fetched again."""
+    t = tables(spark, root)
+    cov = ops.weather_coverage(merged_history(t), t.region_coords())
+    return ops.weather_refetch_plan(cov, ops.weather_gap_report(cov, weather(t)))
+
+
 def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return ops.forecast_skill(src.decode_forecast(t.weather_forecasts()), weather(t))
@@ -246,6 +253,22 @@ FROM grid g LEFT JOIN (SELECT * FROM weather WHERE temp_max IS NOT NULL AND temp
 GROUP BY g.region, month
 """
 
+WEATHER_REFETCH_PLAN_SQL = f"""
+WITH gaps AS ({WEATHER_GAP_REPORT_SQL}),
+order_span AS (WITH {MERGED_HISTORY_CTE}
+              SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM merged),
+m AS (SELECT region, month, missing_days,
+        (year(month) * 12 + month(month))
+        - row_number() OVER (PARTITION BY region ORDER BY month) AS run
+      FROM gaps WHERE missing_days > 0),
+runs AS (SELECT region, min(month) AS first_month, last_day(max(month)) AS last_month,
+           CAST(sum(missing_days) AS INTEGER) AS missing_days, CAST(count(*) AS INTEGER) AS months
+         FROM m GROUP BY region, run)
+SELECT r.region, c.lat, c.lon, greatest(r.first_month, s.lo) AS start_date,
+       least(r.last_month, s.hi) AS end_date, r.months, r.missing_days
+FROM runs r JOIN region_coords c ON r.region = c.region CROSS JOIN order_span s
+"""
+
 FORECAST_SKILL_SQL = f"""
 WITH {ARCHIVE_ROWS_CTE}, {FORECAST_ROWS_CTE}
 SELECT f.region, f.day_index AS lead_days, count(*) AS pairs,

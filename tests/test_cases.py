@@ -12,7 +12,7 @@ from shelfcast.functions.rounding import publish_quantity, scaled_tenths, whole_
 from shelfcast.operators import history, orders
 from shelfcast.operators.holidays import holiday_calendar
 from shelfcast.operators.ranking import rank_predictions
-from shelfcast.operators.weather import forecast_summary, format_forecast
+from shelfcast.operators.weather import forecast_summary, format_forecast, weather_gap_report, weather_refetch_plan
 from shelfcast.sources import schemas
 from shelfcast.sources.weather import decode_forecast, decode_weather_archive
 
@@ -186,6 +186,23 @@ def test_archive_latest_fetch_wins(spark):
     assert [(r.region, r.temp_max) for r in rows] == [("x", 7.0)]
 
 
+def test_refetch_plan_joins_consecutive_gap_months(spark):
+    cov = spark.createDataFrame([("R1", 1.0, 2.0, dt.date(2030, 1, 10), dt.date(2030, 5, 5)),
+                                 ("R2", 3.0, 4.0, dt.date(2030, 1, 10), dt.date(2030, 5, 5))],
+                                "region string, lat double, lon double, start_date date, end_date date")
+    observed = [dt.date(2030, 1, 10) + dt.timedelta(days=i) for i in range(116)]
+    # R1 lacks one day in January, all of February, and April 30; R2 lacks only a partly observed day.
+    r1 = [d for d in observed if not (d == dt.date(2030, 1, 20) or d.month == 2 or d == dt.date(2030, 4, 30))]
+    rows = [("R1", d, 10.0, 1.0, 0.0) for d in r1] + [("R2", d, 10.0, 1.0, 0.0) for d in observed]
+    rows = [r if (r[0], r[1]) != ("R2", dt.date(2030, 3, 3)) else ("R2", r[1], 10.0, None, 0.0) for r in rows]
+    w = spark.createDataFrame(rows, "region string, date date, temp_max double, temp_min double, rain_mm double")
+    got = sorted(tuple(r) for r in weather_refetch_plan(cov, weather_gap_report(cov, w)).collect())
+    assert got == [
+        ("R1", 1.0, 2.0, dt.date(2030, 1, 10), dt.date(2030, 2, 28), 2, 29),
+        ("R1", 1.0, 2.0, dt.date(2030, 4, 1), dt.date(2030, 4, 30), 1, 1),
+        ("R2", 3.0, 4.0, dt.date(2030, 3, 1), dt.date(2030, 3, 31), 1, 1)]
+
+
 def test_repartitioning_changes_nothing(spark, sf_small):
     from shelfcast.plans.common import merged_history, tables
     merged = merged_history(tables(spark, sf_small))
