@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.orders import merge_orders
 from shelfcast.sources.orders import PRIMARY_COLUMNS
+from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import TableSet
 from shelfcast.sources.weather import decode_weather_archive
 
@@ -22,6 +23,17 @@ def merged_history(t: TableSet) -> DataFrame:
     return merge_orders(t.order_lines().select(*PRIMARY_COLUMNS), t.order_records())
 
 
+def reused_history(t: TableSet) -> DataFrame:
+    """The merged history checkpointed to the shared folder, for jobs that read it several times.
+
+    The series numbering, the lagged means and the global mean each consume
+    the merged lines; without the cut every consumer would rescan both feeds
+    and redo the anti join that merges them.
+    """
+    ensure_checkpoint_dir(t.spark)
+    return merged_history(t).checkpoint()
+
+
 def raw_order_days(t: TableSet) -> DataFrame:
     """Order days of both raw feeds: a cheap superset of the merged history's days."""
     day = F.to_date("order_date").alias("day")

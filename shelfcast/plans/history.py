@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import history as ops
-from shelfcast.plans.common import MERGED_HISTORY_CTE, merged_history, tables
+from shelfcast.plans.common import MERGED_HISTORY_CTE, merged_history, reused_history, tables
 
 
 def global_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -27,19 +27,19 @@ def sequence_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lagged_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
-    hist = ops.history_features(merged_history(tables(spark, root)))
+    hist = ops.history_features(reused_history(tables(spark, root)))
     return hist.select("feed", "source_id", "store_id", "sku_id", "order_date", "qty",
                        "hist_avg_90d", "hist_avg_180d")
 
 
 def impute_history(spark: SparkSession, root: str) -> DataFrame:
-    merged = merged_history(tables(spark, root))
+    merged = reused_history(tables(spark, root))
     filled = ops.impute_history(ops.history_features(merged), ops.global_mean_value(merged))
     return filled.select("feed", "source_id", "hist_avg_90d", "hist_avg_180d")
 
 
 def series_history_features(spark: SparkSession, root: str) -> DataFrame:
-    merged = merged_history(tables(spark, root))
+    merged = reused_history(tables(spark, root))
     filled = ops.impute_history(ops.history_features(merged), ops.global_mean_value(merged))
     return (filled.where(F.col("order_date").isNotNull())
             .select("feed", "source_id", "store_id", "sku_id", "seq_no", "hist_avg_90d", "hist_avg_180d"))
