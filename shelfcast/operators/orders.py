@@ -93,11 +93,11 @@ def order_quality_report(primary: DataFrame, supplement: DataFrame) -> DataFrame
         .withColumnRenamed("line_id", "source_id").withColumn("feed", F.lit(PRIMARY))
     sup = first_copies(supplement.select("record_id", *ORDER_KEY_COLUMNS), "record_id") \
         .withColumnRenamed("record_id", "source_id").withColumn("feed", F.lit(SUPPLEMENT))
-    blocking = positive_orders(primary).select(*MATCH_KEYS).distinct()
-    sup = sup.join(blocking, on=_null_safe_match(sup, blocking, MATCH_KEYS), how="left_semi") \
-        .withColumn("_blocked", F.lit(True)) \
-        .unionByName(sup.join(blocking, on=_null_safe_match(sup, blocking, MATCH_KEYS), how="left_anti")
-                     .withColumn("_blocked", F.lit(False)))
+    blocking = positive_orders(primary).select(*MATCH_KEYS).distinct().withColumn("_hit", F.lit(True))
+    # One left join against the distinct blocking keys marks blocked records
+    # without multiplying rows.
+    sup = (sup.join(blocking, on=_null_safe_match(sup, blocking, MATCH_KEYS), how="left")
+           .select(*[sup[c] for c in sup.columns], blocking["_hit"].isNotNull().alias("_blocked")))
     prim = prim.withColumn("_blocked", F.lit(False))
     firsts = prim.unionByName(sup)
 
@@ -109,14 +109,17 @@ def order_quality_report(primary: DataFrame, supplement: DataFrame) -> DataFrame
                     "key_missing")
               .when(F.col("_blocked"), "blocked")
               .otherwise("kept"))
-    first_rows = firsts.select("feed", reason.alias("reason"), F.lit(1).cast("bigint").alias("n"),
-                               F.when(numeric, qty).alias("q"))
-    dup_rows = (firsts.filter(F.col("copies") > 1)
-                .select("feed", F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("n"),
-                        F.when(numeric, qty * (F.col("copies") - 1)).alias("q")))
-    return (first_rows.unionByName(dup_rows)
-            .groupBy("feed", "reason")
-            .agg(F.sum("n").cast("bigint").alias("rows"), F.sum("q").alias("qty")))
+    extra = F.col("copies") - 1
+    first_row = F.struct(reason.alias("reason"), F.lit(1).cast("bigint").alias("n"),
+                         F.when(numeric, qty).alias("q"))
+    dup_row = F.struct(F.lit("duplicate").alias("reason"), extra.cast("bigint").alias("n"),
+                       F.when(numeric, qty * extra).alias("q"))
+    # Each first copy yields its own reason row and, when re-delivered, one
+    # row for its extra copies, in a single pass over the deduplicated rows.
+    rows = F.when(F.col("copies") > 1, F.array(first_row, dup_row)).otherwise(F.array(first_row))
+    return (firsts.select("feed", F.explode(rows).alias("_r"))
+            .groupBy("feed", F.col("_r.reason").alias("reason"))
+            .agg(F.sum("_r.n").cast("bigint").alias("rows"), F.sum("_r.q").alias("qty")))
 
 
 def late_affected_series(lines: DataFrame, records: DataFrame, cutoff, local_midnight) -> DataFrame:
