@@ -12,8 +12,8 @@ from shelfcast.functions.rounding import round_exact
 from shelfcast.operators import features as ops
 from shelfcast.operators.model import split_holdout as add_holdout
 from shelfcast.plans.common import (
-    HOLIDAY_CTE, MERGED_HISTORY_CTE, holiday_columns_sql, merged_history, raw_order_days, resolve_day, tables,
-    weather, write_table,
+    HOLIDAY_CTE, MERGED_HISTORY_CTE, holiday_columns_sql, merged_history, raw_order_days, resolve_day,
+    reused_history, tables, weather, write_table,
 )
 from shelfcast.plans.weather import ARCHIVE_ROWS_CTE, AS_OF_CTE, SUMMARY_CTE
 from shelfcast.session import ensure_checkpoint_dir
@@ -60,7 +60,7 @@ def training_features_build(spark: SparkSession, root: str) -> DataFrame:
 def scoring_matrix(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    m = ops.scoring_matrix(merged_history(t), t.store_regions(), t.weather_forecasts(), t.region_coords(),
+    m = ops.scoring_matrix(reused_history(t), t.store_regions(), t.weather_forecasts(), t.region_coords(),
                            t.holidays(), day)
     return m.select("store_id", "sku_id", *FEATURES)
 

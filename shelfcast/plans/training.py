@@ -27,10 +27,13 @@ from shelfcast.functions.rounding import round_exact
 from shelfcast.operators import features as fops
 from shelfcast.operators import model as mops
 from shelfcast.operators.ranking import finalize_predictions, rank_predictions
-from shelfcast.plans.common import merged_history, raw_order_days, resolve_day, tables, weather, write_table
+from shelfcast.plans.common import (
+    merged_history, raw_order_days, resolve_day, reused_history, tables, weather, write_table,
+)
 from shelfcast.plans.features import training_features
 from shelfcast.plans.reports import run_counts
 from shelfcast.plans.suggestions import publish
+from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.orders import PRIMARY_COLUMNS
 from shelfcast.sources.tables import TableSet
 from shelfcast.operators.orders import merge_orders
@@ -127,14 +130,19 @@ def score_series(spark: SparkSession, root: str, as_of: dt.date | None = None,
     day = resolve_day(t, as_of)
     with cached(training_features(t)) as feats:
         model, _, _ = train(feats, settings)
-    scored = mops.score(model, _scoring_matrix(t, merged_history(t), day, default_region))
+    scored = mops.score(model, _scoring_matrix(t, reused_history(t), day, default_region))
     return scored.select("store_id", "sku_id", "prediction")
 
 
 def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettings, default_region: str,
            path: str) -> DataFrame:
-    """Train on history up to ``as_of``, score every series, publish the document; flat rows back."""
-    hist = fops.history_up_to(merged, as_of)
+    """Train on history up to ``as_of``, score every series, publish the document; flat rows back.
+
+    The day's history feeds the numbering, the lagged and global means, the
+    calendar span and the scoring profiles, so it is checkpointed once.
+    """
+    ensure_checkpoint_dir(t.spark)
+    hist = fops.history_up_to(merged, as_of).checkpoint()
     feats = fops.training_features(hist, t.store_regions(), weather(t), t.holidays(), raw_order_days(t))
     with cached(feats) as kept:
         model, tr, ho = train(kept, settings)
@@ -169,8 +177,7 @@ def score_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | Non
     except Exception:
         train_demand_model(spark, root)
         model = PipelineModel.load(path)
-    merged = merged_history(t)
-    ranked = _suggestions(model, _scoring_matrix(t, merged, day, default_region))
+    ranked = _suggestions(model, _scoring_matrix(t, reused_history(t), day, default_region))
     info = spark.read.parquet(t.output("tables", "model_runs", "latest")).first()
     mae = info["holdout_mae_2dp"] if info is not None else 0.0
     publish(ranked, t.holidays(), day, mae, t.output("published", "predictions_scored"))
