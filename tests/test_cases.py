@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import SCORING_KEYWORDS, TRAINING_KEYWORDS
@@ -81,6 +82,35 @@ def test_history_windows_count_lines(spark, chunk_rows):
     assert (recent, prof["mean_qty"], prof["sku_name"], prof["n_lines"]) == (195.5, 100.5, "b", 200)
 
 
+@pytest.mark.parametrize("chunk_rows", [history.CHUNK_ROWS, 190])
+def test_lagged_means_match_direct_frames_with_null_and_nan(spark, chunk_rows):
+    day = dt.datetime(2030, 1, 1)
+    rows = []
+    for i in range(1, 421):
+        qty = None if i % 37 == 0 else float("nan") if i in (150, 151) else float(i % 23) + 0.25
+        rows.append(("primary", i, "S1", "a", "n", "u", day + dt.timedelta(days=i), qty))
+    rows += [("primary", 1000 + i, "S2", "b", "n", "u", day + dt.timedelta(days=i), 1.5) for i in range(1, 8)]
+    merged = spark.createDataFrame(
+        rows, "feed string, source_id long, store_id string, sku_id string, sku_name string, unit string, "
+              "order_date timestamp_ntz, qty double")
+    got = {r.source_id: (r.hist_avg_90d, r.hist_avg_180d)
+           for r in history.history_features(merged, chunk_rows=chunk_rows).collect()}
+    w = Window.partitionBy("store_id", "sku_id").orderBy("order_date")
+    direct = merged.select("source_id", *[
+        F.when(F.count("qty").over(w.rowsBetween(-n, -1)) >= m, F.avg("qty").over(w.rowsBetween(-n, -1)))
+        .alias(name) for name, n, m in (("h90", 90, 3), ("h180", 180, 5))])
+    want = {r.source_id: (r.h90, r.h180) for r in direct.collect()}
+    assert set(got) == set(want)
+    for k, pair in want.items():
+        for a, b in zip(got[k], pair):
+            if b is None or a is None:
+                assert a is b, k
+            elif math.isnan(b):
+                assert math.isnan(a), k
+            else:
+                assert math.isclose(a, b, rel_tol=1e-12), k
+
+
 def test_own_quantity_never_affects_own_history(spark):
     base = _series(spark, 40)
     changed = base.withColumn("qty", F.when(F.col("source_id") == 20, F.lit(1e6)).otherwise(F.col("qty")))
