@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.shared import cut, rows_with_ids, text_of
 
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition's store would otherwise reserve several MB of disk ahead of its data.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -67,8 +71,9 @@ def _table(docs: DataFrame, path: str) -> DataFrame | None:
 def _advance(docs: DataFrame, store: str) -> None:
     """Run the stream over all arrivals that it has not processed yet."""
     spark = docs.sparkSession
-    before = spark.conf.get(PROVIDER_CONF)
-    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema(spark.read.parquet(f"{store}/arrivals").schema).parquet(f"{store}/arrivals")
         groups = arrivals.groupBy("digest").agg(
@@ -79,7 +84,8 @@ def _advance(docs: DataFrame, store: str) -> None:
          .foreachBatch(lambda changed, n: changed.write.mode("overwrite").parquet(f"{store}/groups/batch={n}"))
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER_CONF, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _confirmed(docs: DataFrame, decided: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
