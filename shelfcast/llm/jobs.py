@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import exact_dedup, secret_scan
+from shelfcast.llm import exact_dedup, near_dedup, secret_scan
 from shelfcast.llm.shared import documents, fresh_folder
 
 
@@ -23,3 +23,9 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     spans = F.concat_ws(",", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])))
     return found.select("doc_id", *[n.cast("bigint").alias(f"n_{kind}") for kind, n in count.items()],
                         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the smallest id of its group of near copies; that document stays."""
+    found = near_dedup.near_duplicates(documents(spark, root))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
