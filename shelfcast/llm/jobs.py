@@ -2,12 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import exact_dedup, near_dedup, secret_scan
+from shelfcast.llm import (
+    archives, decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, perplexity, secret_scan, toxicity,
+)
 from shelfcast.llm.shared import documents, fresh_folder
 
+TOXIC_SCORE = 0.7
+#: Neighbouring rows of a file that are scored together by the language model.
+BLOCK_ROWS = 2048
+
+
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def fold(parts: int) -> Column:
+    """A document's part of 0 to ``parts - 1``, for holding some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that many sources share, and how many lines went."""
+    return line_dedup.remove_boilerplate(documents(spark, root))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences.
+
+    ``tokenizer`` defaults to the lower-casing word vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    pieces = packing.pack(documents(spark, root), tokenizer or default_tokenizer())
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group of exact copies."""
@@ -15,6 +51,46 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"), "keep_locator")
 
 
+def perplexity_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted documents, and whether it is low enough to stay."""
+    docs = documents(spark, root).select("*", "_metadata")
+    place = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
+    return perplexity.quality(docs, table(spark, root, "labels"), F.xxhash64("_metadata.file_path", place))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to web archives, equal payloads once, and list the records that are read back."""
+    records = archives.with_references(table(spark, root, "pages"))
+    written = archives.write_packages(records, fresh_folder(spark, "page_archives"))
+    return archives.read_packages(written).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, predicted from its text by a model that three quarters of the documents train."""
+    docs = documents(spark, root)
+    found = language_id.identify(docs, language_id.train(docs.where(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, held_out, score, predicted``, by a model that the labels of two thirds of the documents train."""
+    model = toxicity.train(docs, labels.where(fold(3) != 1))
+    return toxicity.score(docs, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score and whether it counts as toxic."""
+    return toxicity_scores(documents(spark, root), table(spark, root, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the smallest id of its group of near copies; that document stays."""
+    found = near_dedup.near_duplicates(documents(spark, root))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many secrets of each kind it holds and where they stand."""
     found = secret_scan.scan(documents(spark, root), fresh_folder(spark, "secret_ledger"))
@@ -25,7 +101,6 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
-def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """For every document the smallest id of its group of near copies; that document stays."""
-    found = near_dedup.near_duplicates(documents(spark, root))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of a benchmark item that a document holds, also with some words replaced."""
+    return decontamination.leaks(documents(spark, root), table(spark, root, "benchmark"))

@@ -50,3 +50,10 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id", limit: i
     byte = F.conv(F.hex(F.substring(marks["_id_bits"], (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = F.getbit(byte, (position % 8).cast("int")) == 1
     return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(rows[key]) == marks["_id_block"]) & is_set, "left_semi")
+
+
+def sampled(rows: DataFrame, label: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of every value of ``label``, or all where there are fewer; the same rows each time."""
+    shares = rows.groupBy(label).count().select(F.col(label).alias("_label"), (F.lit(float(limit)) / F.col("count")).alias("_share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return rows.join(shares, rows[label] == shares["_label"]).where(place < F.col("_share")).drop("_label", "_share")
