@@ -60,9 +60,11 @@ def sequence_hashes(words: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
     """For each position, the hash of the words at these offsets from it; only positions that have them all."""
     offsets = list(offsets)
     n = max(0, len(words) - max(offsets))
+    # Factors without a pattern: evenly spaced ones would give some sequences of repeated words equal sums.
+    factors = mixed(np.arange(1, len(offsets) + 1, dtype=np.uint64)) | np.uint64(1)
     total = np.zeros(n, np.uint64)
     for k, offset in enumerate(offsets):
-        total += words[offset : offset + n] * np.uint64((0xD6E8FEB86659FD93 * (2 * k + 3)) % (1 << 64) | 1)
+        total += words[offset : offset + n] * factors[k]
     return mixed(total)
 
 
