@@ -30,6 +30,7 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 1 << 30
 #: Records that lie together are fetched together, up to this size.
 RANGE_BYTES = 4 << 20
+TASK_RANGES = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
                  "payload_bytes bigint, payload binary")
@@ -195,5 +196,6 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     The digest and the size are those of the full payload; revisits have no ``payload`` of their own.
     """
-    ranges = packages.mapInPandas(_ranges, "path string, start bigint, lengths array<bigint>")
-    return ranges.repartition("path", "start").mapInPandas(_records, RECORD_SCHEMA)
+    ranges = cut(packages.mapInPandas(_ranges, "path string, start bigint, lengths array<bigint>"))
+    # Ranges are short rows that stand for much data, so their number decides on the tasks.
+    return ranges.repartition(1 + ranges.count() // TASK_RANGES, "path", "start").mapInPandas(_records, RECORD_SCHEMA)

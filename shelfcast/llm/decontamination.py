@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import words
-from shelfcast.llm.shared import cut
+from shelfcast.llm.shared import cut, in_batches
 
 #: Words that take part in a hash (1) and words that may differ (0).
 MASKS = ("11111111", "1110110101", "1101010011001", "1011100011")
@@ -101,7 +101,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     "seeds": [seed[a : b + 1] for a, b in zip(new, last)],
                     "places": [at[a : b + 1] - firsts[text[a]] for a, b in zip(new, last)]})
 
-    found = cut(docs.select("doc_id", "text").mapInPandas(
+    found = cut(in_batches(docs).select("doc_id", "text").mapInPandas(
         stretches, "doc_id bigint, first bigint, doc_words binary, seeds array<bigint>, places array<bigint>")
         .withColumn("stretch", F.monotonically_increasing_id()))
     aligned = (found.select("stretch", F.explode(F.arrays_zip("seeds", "places")).alias("s"))

@@ -13,8 +13,8 @@ from shelfcast.llm import (
 from shelfcast.llm.shared import documents, fresh_folder
 
 TOXIC_SCORE = 0.7
-#: Neighbouring rows of a file that are scored together by the language model.
-BLOCK_ROWS = 2048
+#: Text of neighbouring rows of a file that the language model scores together, about.
+BLOCK_BYTES = 24 << 20
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,7 +54,8 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def perplexity_filter(spark: SparkSession, root: str) -> DataFrame:
     """Every document's perplexity under a model of the trusted documents, and whether it is low enough to stay."""
     docs = documents(spark, root).select("*", "_metadata")
-    place = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
+    size = docs.agg(F.avg(F.octet_length("text"))).first()[0] or 1
+    place = F.floor(F.col("_metadata.row_index") / max(1, round(BLOCK_BYTES / size)))
     return perplexity.quality(docs, table(spark, root, "labels"), F.xxhash64("_metadata.file_path", place))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import grams
-from shelfcast.llm.shared import rows_with_ids, sampled
+from shelfcast.llm.shared import in_batches, rows_with_ids, sampled
 
 SUBWORD_BYTES = 4
 BUCKET_BITS = 16
@@ -112,7 +112,7 @@ def train(docs: DataFrame) -> Model:
 
     Raises ValueError when no row has both.
     """
-    known = docs.where("lang is not null and text is not null")
+    known = in_batches(docs).where("lang is not null and text is not null")
     chosen = sampled(known.select("doc_id", "lang"), "lang", SAMPLE_ROWS)
     sample = (rows_with_ids(known.select("doc_id", "lang", "text"), chosen).select("lang", "text")
               .mapInPandas(_examples, "lang string, buckets binary, shares binary").toPandas())
@@ -140,7 +140,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names[best], "score": score, "letters": batch["letters"]})
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.select("doc_id", "text", letters.alias("letters")).mapInPandas(
+    found = in_batches(docs).select("doc_id", "text", letters.alias("letters")).mapInPandas(
         predictions, "doc_id bigint, lang_pred string, score double, letters boolean")
     score = F.when(F.col("letters"), F.col("score")).otherwise(0.0)
     return found.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import words
 from shelfcast.llm.graph import components
-from shelfcast.llm.shared import cut, rows_with_ids
+from shelfcast.llm.shared import cut, in_batches, rows_with_ids
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingle. Null, empty and blank texts have an empty set and are linked with
     nothing. Other columns are ignored; an empty table gives no rows.
     """
-    texts = docs.select("doc_id", "text")
+    texts = in_batches(docs).select("doc_id", "text")
     sketches = cut(texts.mapInPandas(
         _sketches, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, postings array<bigint>"))
     # Equal sets are one entry of the index, however many documents share them.

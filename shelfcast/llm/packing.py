@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.shared import in_batches
 from shelfcast.llm.tokens import WordTokenizer
 
 CAPACITY = 4096
@@ -103,7 +104,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
     ``tokenizer`` is the path of a tokenizer file that every worker can open.
     """
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer, tokens = Packer(capacity), WordTokenizer.shared(tokenizer)
+        packer, tokens = Packer(capacity), WordTokenizer(tokenizer)
         columns = ["doc_id", "start", "ids", "doc_tokens", "sequence", "offset"]
         rows, size = [], 0
         for batch in batches:
@@ -116,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
                     rows, size = [], 0
         yield pd.DataFrame(rows + list(packer.finish()), columns=columns)
 
-    pieces = docs.select("doc_id", "text").mapInPandas(packed, SCHEMA)
+    pieces = in_batches(docs).select("doc_id", "text").mapInPandas(packed, SCHEMA)
     # A worker's own number in the high bits keeps sequences of different workers apart.
     return pieces.select("doc_id", "start", "ids", "doc_tokens",
                          (F.shiftleft(F.spark_partition_id().cast("bigint"), 40) + F.col("sequence")).alias("sequence_id"), "offset")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.shared import cut, rows_with_ids
+from shelfcast.llm.shared import cut, in_batches, rows_with_ids
 
 ORDER = 4
 #: Documents stay up to the perplexity that this share of their language's trusted documents keeps to.
@@ -126,7 +126,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block: Column) -> DataFram
     that lie together in their files should share one. Each block gathers the
     probabilities of the n-grams that it holds.
     """
-    rows = docs.select("doc_id", "lang", "text", block.cast("bigint").alias("block"))
+    rows = in_batches(docs).select("doc_id", "lang", "text", block.cast("bigint").alias("block"))
     held = cut(rows.select("block", "text").mapInPandas(_block_grams, "block bigint, gram bigint"))
     chances = cut(_chances(held.select("gram").distinct(), _model(trusted)))
     costs = held.join(chances, "gram").select("block", "gram", "chance")

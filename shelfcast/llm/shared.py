@@ -12,6 +12,8 @@ from shelfcast.session import ensure_checkpoint_dir, output_path
 #: Largest id bitmap, in bytes, that is sent to every executor.
 MARKS_LIMIT = 64 << 20
 BLOCK_BYTES = 4096
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +25,14 @@ def text_of(docs: DataFrame, column: str = "text") -> Column:
     return F.coalesce(docs[column], F.lit(""))
 
 
+def in_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, which now reach Python workers in batches that are small even where texts are long."""
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_CONF, None) is None:
+        conf.set(BATCH_CONF, BATCH_ROWS)
+    return docs
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new folder on the storage that all executors share."""
     return output_path(spark, name, uuid.uuid4().hex)

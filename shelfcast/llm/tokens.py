@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words kept in each of the two generations of the cache.
-GENERATION = 400_000
+GENERATION = 200_000
 PLAIN = re.compile(f"([^\\W\\d_]+)([{re.escape(string.punctuation)}]*)")
 
 
@@ -39,22 +39,22 @@ class _ByteLetters(dict):
         return self[code]
 
 
+@functools.cache
+def _loaded(path: str) -> Tokenizer:
+    """Loaded once for all tasks of a Python worker."""
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """A tokenizer that drops white space and lower-cases, so a text's ids are those of its words in turn."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _loaded(path)
         self.model = self.tokenizer.model
         self.letters = _ByteLetters()
         self.cache = _Cache(self._word_ids)
         self.marks = functools.lru_cache(1000)(self._piece_ids)
 
-    @staticmethod
-    @functools.cache
-    def shared(path: str) -> WordTokenizer:
-        """One tokenizer for all tasks of a Python worker."""
-        return WordTokenizer(path)
-
     def ids(self, text: str) -> np.ndarray:
         """The whole text's ids, without special tokens around it."""
         words = text.replace("\n", " ").split(" ")

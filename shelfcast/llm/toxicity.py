@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import grams
-from shelfcast.llm.shared import cut, rows_with_ids, sampled
+from shelfcast.llm.shared import cut, in_batches, rows_with_ids, sampled
 
 GRAM_BYTES = 5
 BUCKET_BITS = 20
@@ -92,7 +92,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = cut(rows_with_ids(docs.select("doc_id", "text"), labels).join(labels, "doc_id").select("doc_id", "toxic", "text"))
-    counts = (known.select("toxic", "text").mapInPandas(_document_counts, "bucket int, clean bigint, toxic bigint")
+    counts = (in_batches(known).select("toxic", "text").mapInPandas(_document_counts, "bucket int, clean bigint, toxic bigint")
               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     ratio = np.log((counts["toxic"] + 1) / (totals.get(1, 0) + 2)) - np.log((counts["clean"] + 1) / (totals.get(0, 0) + 2))
@@ -133,4 +133,4 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": shared.value.score(batch["text"])})
 
-    return docs.select("doc_id", "text").mapInPandas(scores, "doc_id bigint, score double")
+    return in_batches(docs).select("doc_id", "text").mapInPandas(scores, "doc_id bigint, score double")
