@@ -16,6 +16,10 @@ def _nfkc(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))
 
 
+# Else Spark would move filters on the result below the aggregates that leave distinct names.
+_nfkc = _nfkc.asNondeterministic()
+
+
 def clean_name(name: Column) -> Column:
     """NFKC form, every white-space run (ideographic space included) one ASCII space, trimmed.
 

@@ -12,8 +12,7 @@ share of all lines, so no step puts a whole series into one task:
   per-day window holds only one series-day;
 * the lagged means run over fixed-size chunks of the numbered series; each
   chunk also receives the last ``max window`` lines of the chunk before it as
-  read-only context, so every frame sees its full history; a frame's mean is
-  a difference of running totals, O(1) per line whatever the window length;
+  read-only context, so every frame sees its full history;
 * profiles and recent means are map-side partial aggregates or partial
   top-k (``WindowGroupLimit``), so a series ships at most a few rows per
   input partition before the shuffle.
@@ -58,23 +57,6 @@ def sequence_orders(merged: DataFrame) -> DataFrame:
             .drop("_day", "_before"))
 
 
-def _lagged_mean(running: dict[str, Column], frame_rows: int, min_rows: int, window: Window) -> Column:
-    """Mean of the ``frame_rows`` rows before each row, from differences of running totals.
-
-    ``running`` holds the running sum, non-null count and NaN count up to and
-    including each row. Lagging them by 1 and by ``frame_rows + 1`` bounds the
-    frame, so every row costs O(1) instead of a pass over its frame; the
-    result matches ``avg`` over ``rowsBetween(-frame_rows, -1)``, NULL and NaN
-    rules included.
-    """
-    def frame(name: str) -> Column:
-        return (F.lag(running[name], 1, 0).over(window)
-                - F.lag(running[name], frame_rows + 1, 0).over(window))
-    n = frame("n")
-    mean = F.when(frame("nan") > 0, F.lit(float("nan"))).otherwise(frame("sum") / n)
-    return F.when(n >= min_rows, mean)
-
-
 def lagged_means(numbered: DataFrame,
                  specs: tuple[tuple[str, int, int], ...] = (
                      ("hist_avg_90d", *HIST_SHORT), ("hist_avg_180d", *HIST_LONG)),
@@ -93,17 +75,13 @@ def lagged_means(numbered: DataFrame,
     rows = numbered.withColumn("_home", chunk).withColumn(
         "_chunk", F.explode(F.when(tail, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))))
     w = Window.partitionBy(*SERIES, "_chunk").orderBy("seq_no")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    qty = F.col("qty")
-    is_nan = qty.isNotNull() & F.isnan(qty)
-    rows = rows.withColumns({
-        "_run_sum": F.sum(F.when(qty.isNotNull() & ~is_nan, qty).otherwise(F.lit(0.0))).over(upto),
-        "_run_n": F.count(qty).over(upto),
-        "_run_nan": F.sum(is_nan.cast("long")).over(upto)})
-    running = {"sum": F.col("_run_sum"), "n": F.col("_run_n"), "nan": F.col("_run_nan")}
-    rows = rows.withColumns({name: _lagged_mean(running, n, m, w) for name, n, m in specs})
-    return (rows.where(F.col("_chunk") == F.col("_home"))
-            .drop("_home", "_chunk", "_run_sum", "_run_n", "_run_nan"))
+    def mean(lines: int, least: int) -> Column:
+        # A frame of its own for every line: one huge quantity can't spoil the means of lines far after it.
+        frame = w.rowsBetween(-lines, -1)
+        return F.when(F.count("qty").over(frame) >= least, F.avg("qty").over(frame))
+
+    rows = rows.withColumns({name: mean(n, m) for name, n, m in specs})
+    return rows.where(F.col("_chunk") == F.col("_home")).drop("_home", "_chunk")
 
 
 def history_features(merged: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

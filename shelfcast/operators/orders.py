@@ -26,7 +26,8 @@ def is_positive(qty: Column) -> Column:
 
 def positive_orders(orders: DataFrame) -> DataFrame:
     """Lines with a positive quantity; all other columns and repeats unchanged."""
-    return orders.filter(is_positive(F.col("qty")))
+    # Without is_positive's coalesce the comparison reaches the Parquet scan; a filter drops NULL anyway.
+    return orders.filter((F.col("qty") > 0) & ~F.isnan("qty"))
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, keys) -> Column:
@@ -131,14 +132,14 @@ def late_affected_series(lines: DataFrame, records: DataFrame, cutoff, local_mid
     order time). ``cutoff`` is an instant, ``local_midnight`` the naive
     store-local start of the cutoff's day.
     """
-    prim = positive_orders(lines).dropDuplicates(["line_id"])
-    recs = unseen_orders(records.dropDuplicates(["record_id"]), lines)
-    arrived = (prim.select("store_id", "sku_id", "order_date", "qty", F.col("loaded_at").alias("arrived_at"))
-               .unionByName(recs.select("store_id", "sku_id", "order_date", "qty",
-                                        F.col("recorded_at").alias("arrived_at"))))
-    late = arrived.where((F.col("arrived_at") > F.lit(cutoff))
-                         & (F.col("order_date") < F.lit(local_midnight).cast("timestamp_ntz"))
-                         & F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
+    # Copies are identical, so late rows can be picked before copies are dropped.
+    before = F.col("order_date") < F.lit(local_midnight).cast("timestamp_ntz")
+    prim = positive_orders(lines).where((F.col("loaded_at") > F.lit(cutoff)) & before).dropDuplicates(["line_id"])
+    late_records = records.where((F.col("recorded_at") > F.lit(cutoff)) & before).dropDuplicates(["record_id"])
+    recs = unseen_orders(late_records, lines)
+    arrived = (prim.select("store_id", "sku_id", "order_date", "qty")
+               .unionByName(recs.select("store_id", "sku_id", "order_date", "qty")))
+    late = arrived.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
     return (late.groupBy("store_id", "sku_id")
             .agg(F.count(F.lit(1)).alias("late_lines"), F.sum("qty").alias("late_qty"),
                  F.min("order_date").alias("earliest_order_date")))

@@ -74,7 +74,7 @@ def sku_name_variants(merged: DataFrame) -> DataFrame:
                 F.max("order_date").alias("last_seen")))
     cleaned = raw.withColumn("clean_name", clean_name(F.col("sku_name"))).where(F.col("clean_name") != "")
     return (cleaned.groupBy("sku_id", "clean_name")
-            .agg(F.sum("lines").alias("lines"), F.countDistinct("sku_name").alias("raw_forms"),
+            .agg(F.sum("lines").alias("lines"), F.count("*").alias("raw_forms"),
                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
 
 

@@ -67,10 +67,10 @@ def write_table(df: DataFrame, t: TableSet, name: str, partition_by: tuple[str,
     spark = t.spark
     path = t.output("tables", name)
     if partition_by:
-        # Range-partition on the partition columns so each task writes a
-        # contiguous run of partitions (few files) while large partitions
-        # still split across tasks.
-        df = df.repartitionByRange(*partition_by, *[c for c in df.columns if c not in partition_by][:1])
+        # Ranges over the partition columns give each task a run of partitions
+        # (few files); the hash of the other columns lets a large partition
+        # split across tasks.
+        df = df.repartitionByRange(*partition_by, F.xxhash64(*[c for c in df.columns if c not in partition_by]))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

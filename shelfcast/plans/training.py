@@ -33,7 +33,7 @@ from shelfcast.plans.common import (
 from shelfcast.plans.features import training_features
 from shelfcast.plans.reports import run_counts
 from shelfcast.plans.suggestions import publish
-from shelfcast.session import ensure_checkpoint_dir
+from shelfcast.session import ensure_checkpoint_dir, path_exists
 from shelfcast.sources.orders import PRIMARY_COLUMNS
 from shelfcast.sources.tables import TableSet
 from shelfcast.operators.orders import merge_orders
@@ -172,11 +172,9 @@ def score_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | Non
     t = tables(spark, root)
     day = resolve_day(t, as_of)
     path = model_path or t.output("models", "latest")
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         train_demand_model(spark, root)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     ranked = _suggestions(model, _scoring_matrix(t, reused_history(t), day, default_region))
     info = spark.read.parquet(t.output("tables", "model_runs", "latest")).first()
     mae = info["holdout_mae_2dp"] if info is not None else 0.0

@@ -44,3 +44,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point Spark's checkpointing at the shared root when it has no folder yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(output_path(spark, "checkpoints"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; storage errors are raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)

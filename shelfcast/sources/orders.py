@@ -7,7 +7,8 @@ records) is optional and a missing source reads as an empty table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.sources import schemas
@@ -20,11 +21,24 @@ SUPPLEMENT_COLUMNS = (
 
 
 def scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with a declared schema; CSV sources are read with a header."""
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(path)
+    """Read ``path`` with a declared schema.
+
+    CSV columns are found by the names in the header, in any order. The order's
+    own columns must be there, and text that is no date or number is an error.
+    A file without ids gets one per line, in file order; other columns that it
+    lacks are null.
+    """
+    if fmt != "csv":
+        return spark.read.schema(schema).format(fmt).load(path)
+    rows = spark.read.csv(path, header=True)
+    first, *_ = schema.fieldNames()
+
+    def column(field: T.StructField) -> Column:
+        if field.name in rows.columns or field.name in schemas.ORDER_KEY_COLUMNS:
+            return F.expr(f"cast({field.name} as {field.dataType.simpleString()})").alias(field.name)
+        return (F.monotonically_increasing_id() if field.name == first else F.lit(None).cast(field.dataType)).alias(field.name)
+
+    return rows.select(*map(column, schema.fields))
 
 
 def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

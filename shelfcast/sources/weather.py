@@ -49,10 +49,10 @@ def archive_status(archive: DataFrame) -> DataFrame:
     missing = F.lit(False)
     for a in arrays:
         missing = missing | a.isNull()
-    n = F.size(d.getField("time"))
+    n = F.array_size(d.getField("time"))
     unequal = F.lit(False)
     for a in arrays[1:]:
-        unequal = unequal | (F.size(a) != n)
+        unequal = unequal | (F.array_size(a) != n)
     problem = (F.when(d.isNull(), "no_daily_or_bad_json")
                .when(missing, "missing_array")
                .when(unequal, "unequal_lengths"))
@@ -104,7 +104,7 @@ def decode_forecast(forecasts: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     ``carry`` names input columns to keep on every row (e.g. ``body``).
     """
     d = F.col("_d")
-    sizes = {name: F.coalesce(F.size(d.getField(src)), F.lit(0)).cast("int")
+    sizes = {name: F.coalesce(F.array_size(d.getField(src)), F.lit(0)).cast("int")
              for name, src in FORECAST_SIZES.items()}
     parsed = parse_forecast(forecasts).where(d.isNotNull()).withColumns(sizes)
     longest = F.greatest(*[F.col(n) for n in FORECAST_SIZES])

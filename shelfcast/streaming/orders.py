@@ -1,28 +1,30 @@
 """Streaming ingestion of the primary order feed and per-store daily totals.
 
-The feed lands as files in arrival (``loaded_at``) order. Re-delivered lines
-repeat a line_id with identical values, including ``loaded_at``, so
-de-duplication only needs to remember ids for a bounded time:
-``dropDuplicatesWithinWatermark`` keeps each id in state until the
-watermark on ``loaded_at`` passes it, and state stays bounded however long
-the stream runs. Lateness of the order day plays no part: a line that lands
-months after its order day is kept and still updates that day.
-
-Progress lives in each query's checkpoint folder; file sinks and
-batch-keyed writes make restarts and replays exactly-once.
+The feed lands as files. Re-delivered lines repeat a line_id with identical
+values, including ``loaded_at``, so a ledger of the line ids of each load month
+tells copies exactly: a batch looks up only the load months that it holds, however
+late or out of order its files land. Lateness of the order day plays no part
+either.
+
+Every batch writes folders of its own, which a replay overwrites, and progress
+lives in the query's checkpoint: restarts neither lose nor repeat lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfcast.operators.orders import is_positive
 from shelfcast.sources.schemas import ORDER_LINES
 
 CLEAN_COLUMNS = ("line_id", "store_id", "sku_id", "sku_name", "unit", "order_date", "order_day",
                  "qty", "loaded_at")
-DEDUP_DELAY = "1 day"
+#: Load month of lines without a load time.
+NO_MONTH = "1970-01-01"
+LEDGER_SCHEMA = "line_id bigint, load_month date, batch_id bigint"
 
 
 def order_line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,11 +35,6 @@ def order_line_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def first_deliveries(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered line_ids; state is kept until the watermark passes the copy's load time."""
-    return lines.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["line_id"])
-
-
 def line_problem() -> F.Column:
     qty = F.col("qty")
     return (F.when(qty.isNull() | F.isnan(qty), "qty_missing")
@@ -47,67 +44,72 @@ def line_problem() -> F.Column:
             .when(F.col("order_date").isNull(), "order_date_missing"))
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def ingest_order_lines(spark: SparkSession, source: str, table: str, quarantine: str, checkpoints: str,
-                       files_per_batch: int | None = 1, delay: str = DEDUP_DELAY) -> None:
-    """Append newly landed valid lines to ``table`` (partitioned by order_day), the rest to ``quarantine``.
+def _for_new_lines(spark: SparkSession, source: str, progress: str, files_per_batch: int | None,
+                   write: Callable[[DataFrame, int], None]) -> None:
+    """Call ``write`` with the lines of each batch of landed files that no earlier batch held, and its number.
 
-    Runs until every landed file is processed (``availableNow``); call it
-    again after more files land. Two queries share the source, each with its
-    own checkpoint, so a stop at any point resumes without loss or repeats.
+    Runs until every landed file is processed; ``progress`` keeps the ledger and
+    the stream's checkpoint.
     """
-    tagged = first_deliveries(order_line_stream(spark, source, files_per_batch), delay) \
-        .withColumn("problem", line_problem())
-    clean = (tagged.where(F.col("problem").isNull())
-             .withColumn("order_day", F.to_date("order_date")).select(*CLEAN_COLUMNS))
-    bad = tagged.where(F.col("problem").isNotNull())
-    q1 = (clean.writeStream.format("parquet").partitionBy("order_day")
-          .option("checkpointLocation", f"{checkpoints}/clean").trigger(availableNow=True).start(table))
-    q2 = (bad.writeStream.format("parquet")
-          .option("checkpointLocation", f"{checkpoints}/quarantine").trigger(availableNow=True).start(quarantine))
-    _run(q1)
-    _run(q2)
+    ledger = f"{progress}/ledger"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        lines = batch.withColumn("load_month", F.coalesce(F.trunc("loaded_at", "month"), F.lit(NO_MONTH).cast("date")))
+        months = [r["load_month"] for r in lines.select("load_month").distinct().collect()]
+        seen = (session.read.schema(LEDGER_SCHEMA).parquet(ledger)
+                .where(F.col("load_month").isin(months) & (F.col("batch_id") < batch_id)))
+        new = lines.dropDuplicates(["line_id"]).join(seen.select("line_id"), "line_id", "left_anti").persist()
+        try:
+            write(new.drop("load_month"), batch_id)
+            # Last, so that a batch that fails before this finds its lines new again.
+            (new.select("line_id", "load_month").repartition("load_month").write.mode("overwrite")
+             .partitionBy("load_month").parquet(f"{ledger}/batch_id={batch_id}"))
+        finally:
+            new.unpersist()
+
+    # An empty entry gives the first batch a ledger to read.
+    spark.createDataFrame([], "line_id bigint").write.mode("overwrite").parquet(f"{ledger}/batch_id=-1/load_month={NO_MONTH}")
+    (order_line_stream(spark, source, files_per_batch).writeStream.foreachBatch(step)
+     .option("checkpointLocation", f"{progress}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+
+
+def ingest_order_lines(spark: SparkSession, source: str, table: str, quarantine: str, progress: str,
+                       files_per_batch: int | None = None) -> None:
+    """Add newly landed valid lines to ``table`` (by batch and order_day), the rest with its problem to ``quarantine``."""
+    def write(new: DataFrame, batch_id: int) -> None:
+        tagged = new.withColumn("problem", line_problem())
+        clean = tagged.where(F.col("problem").isNull()).withColumn("order_day", F.to_date("order_date"))
+        # Rows of a day meet in one file; adaptive execution splits days that are too large for one.
+        (clean.select(*CLEAN_COLUMNS).hint("rebalance", "order_day").write.mode("overwrite")
+         .partitionBy("order_day").parquet(f"{table}/batch_id={batch_id}"))
+        tagged.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+
+    _for_new_lines(spark, source, progress, files_per_batch, write)
 
 
 def read_clean_lines(spark: SparkSession, table: str) -> DataFrame:
-    """The clean order table as written by the stream (only committed files)."""
-    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+    """The clean order table as written by the stream."""
+    schema = T.StructType([*ORDER_LINES.fields, T.StructField("order_day", T.DateType())])
+    return spark.read.schema(schema).parquet(table).select(*CLEAN_COLUMNS)
 
 
-def maintain_store_day_totals(spark: SparkSession, source: str, updates: str, checkpoint: str,
-                              files_per_batch: int | None = 1, delay: str = DEDUP_DELAY) -> None:
+def maintain_store_day_totals(spark: SparkSession, source: str, updates: str, progress: str,
+                              files_per_batch: int | None = None) -> None:
     """Keep per-(store, order day) line counts and quantity totals current as lines land.
 
-    A streaming aggregation with no lateness cutoff on the order day: its
-    state holds one running total per store-day (bounded by stores x days,
-    not by lines). Each micro-batch writes the store-days it changed, with
-    their new totals, to ``updates/batch_id=N`` (overwritten if the batch is
-    replayed); ``read_store_day_totals`` takes the latest value per key.
+    Each batch writes what it adds to the store-days that it touches;
+    ``read_store_day_totals`` sums these.
     """
-    lines = first_deliveries(order_line_stream(spark, source, files_per_batch), delay)
-    valid = lines.where(is_positive(F.col("qty")) & F.col("store_id").isNotNull()
-                        & F.col("sku_id").isNotNull() & F.col("order_date").isNotNull())
-    totals = (valid.groupBy("store_id", F.to_date("order_date").alias("order_day"))
-              .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("total_qty")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def write(new: DataFrame, batch_id: int) -> None:
+        (new.where(line_problem().isNull()).groupBy("store_id", F.to_date("order_date").alias("order_day"))
+         .agg(F.count("*").alias("lines"), F.sum("qty").alias("total_qty"))
          .write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}"))
 
-    q = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    _for_new_lines(spark, source, progress, files_per_batch, write)
 
 
 def read_store_day_totals(spark: SparkSession, updates: str) -> DataFrame:
-    """Current totals: for each store-day, the value of the latest batch that changed it."""
-    log = spark.read.parquet(updates)
-    latest = F.max_by(F.struct("lines", "total_qty"), F.col("batch_id"))
-    return (log.groupBy("store_id", "order_day").agg(latest.alias("_t"))
-            .select("store_id", "order_day", F.col("_t.lines").alias("lines"),
-                    F.col("_t.total_qty").alias("total_qty")))
+    """Current totals of every store-day."""
+    return (spark.read.parquet(updates).groupBy("store_id", "order_day")
+            .agg(F.sum("lines").alias("lines"), F.sum("total_qty").alias("total_qty")))
