@@ -80,8 +80,9 @@ def ingest_order_lines(spark: SparkSession, source: str, table: str, quarantine:
     def write(new: DataFrame, batch_id: int) -> None:
         tagged = new.withColumn("problem", line_problem())
         clean = tagged.where(F.col("problem").isNull()).withColumn("order_day", F.to_date("order_date"))
-        # Rows of a day meet in one file; adaptive execution splits days that are too large for one.
-        (clean.select(*CLEAN_COLUMNS).hint("rebalance", "order_day").write.mode("overwrite")
+        # Ranges give a day few files, and split a day that holds most of the batch.
+        tasks = new.sparkSession.sparkContext.defaultParallelism
+        (clean.select(*CLEAN_COLUMNS).repartitionByRange(tasks, "order_day", F.xxhash64("line_id")).write.mode("overwrite")
          .partitionBy("order_day").parquet(f"{table}/batch_id={batch_id}"))
         tagged.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
