@@ -66,8 +66,8 @@ def scoring_matrix(spark: SparkSession, root: str, as_of: dt.date | None = None)
 
 
 def split_holdout(spark: SparkSession, root: str) -> DataFrame:
-    feats = training_features(tables(spark, root))
-    return add_holdout(feats, DEFAULT_MODEL.holdout_fraction, DEFAULT_MODEL.seed).select(
+    lines = ops.dated_lines(merged_history(tables(spark, root)))
+    return add_holdout(lines, DEFAULT_MODEL.holdout_fraction, DEFAULT_MODEL.seed).select(
         "feed", "source_id", "is_holdout")
 
 
@@ -85,9 +85,9 @@ def holdout_mae(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_baseline_mae(spark: SparkSession, root: str) -> DataFrame:
     """MAE of predicting the training mean on an id-based holdout."""
-    feats = _id_holdout(training_features(tables(spark, root)))
-    train_mean = feats.where(~F.col("_hold")).agg(F.avg("qty")).scalar()
-    hold = feats.where("_hold")
+    lines = _id_holdout(ops.dated_lines(merged_history(tables(spark, root))))
+    train_mean = lines.where(~F.col("_hold")).agg(F.avg("qty")).scalar()
+    hold = lines.where("_hold")
     out = hold.agg(F.avg(F.abs(F.col("qty") - train_mean)).alias("baseline_mae"),
                    F.count(F.lit(1)).alias("n_holdout"))
     return out.select(train_mean.alias("train_mean"), "baseline_mae", "n_holdout")

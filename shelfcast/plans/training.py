@@ -135,8 +135,8 @@ def score_series(spark: SparkSession, root: str, as_of: dt.date | None = None,
 
 
 def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettings, default_region: str,
-           path: str) -> DataFrame:
-    """Train on history up to ``as_of``, score every series, publish the document; flat rows back.
+           table: str, document: str) -> DataFrame:
+    """Train on history up to ``as_of``, write the day's suggestions to ``table`` and publish them as a document.
 
     The day's history feeds the numbering, the lagged and global means, the
     calendar span and the scoring profiles, so it is checkpointed once.
@@ -147,9 +147,17 @@ def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettin
     with cached(feats) as kept:
         model, tr, ho = train(kept, settings)
         mae = _errors(model, ho, tr)["mae"]
-    ranked = _suggestions(model, _scoring_matrix(t, hist, as_of, default_region))
-    publish(ranked, t.holidays(), as_of, round(mae, 2) if mae is not None else 0.0, path)
-    return ranked
+    day = as_of.isoformat()
+    # A folder for each day: a rerun replaces its day, also by nothing, and leaves the others.
+    ranked = write_table(_suggestions(model, _scoring_matrix(t, hist, as_of, default_region)), t, f"{table}/as_of={day}")
+    publish(ranked, t.holidays(), as_of, round(mae, 2) if mae is not None else 0.0,
+            t.output("published", f"{document}/as_of={day}"))
+    return ranked.select(*SUGGESTION_COLUMNS)
+
+
+def _all_days(t: TableSet, table: str) -> DataFrame:
+    rows = t.spark.read.parquet(t.output("tables", table))
+    return rows.select(F.col("as_of").cast("date"), *SUGGESTION_COLUMNS)
 
 
 def daily_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | None = None,
@@ -158,11 +166,9 @@ def daily_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | Non
     """The daily run: retrain on history up to ``as_of``, publish ranked suggestions and a run summary."""
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    doc = t.output("published", f"predictions/as_of={day.isoformat()}")
-    ranked = _daily(t, merged_history(t), day, settings, default_region, doc)
+    ranked = _daily(t, merged_history(t), day, settings, default_region, "suggestions", "predictions")
     write_table(run_counts(t, day), t, f"run_summary/as_of={day.isoformat()}")
-    out = write_table(ranked, t, f"suggestions/as_of={day.isoformat()}")
-    return out.select(*SUGGESTION_COLUMNS)
+    return ranked
 
 
 def score_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | None = None,
@@ -188,19 +194,8 @@ def suggestion_archive_upsert(spark: SparkSession, root: str, as_of: dt.date | N
     """Replace the archive partition of ``as_of`` with that day's suggestions; other days stay."""
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    doc = t.output("published", f"predictions/as_of={day.isoformat()}")
-    ranked = _daily(t, merged_history(t), day, settings, default_region, doc)
-    return _replace_days(t, ranked.withColumn("as_of", F.lit(day)), "suggestion_archive")
-
-
-def _replace_days(t: TableSet, rows: DataFrame, name: str) -> DataFrame:
-    """Dynamic partition overwrite by ``as_of``: only the days present in ``rows`` are replaced."""
-    spark = t.spark
-    path = t.output("tables", name)
-    (rows.select("as_of", *SUGGESTION_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
-    back = spark.read.parquet(path)
-    return back.select(F.col("as_of").cast("date"), *SUGGESTION_COLUMNS)
+    _daily(t, merged_history(t), day, settings, default_region, "suggestion_archive", "predictions")
+    return _all_days(t, "suggestion_archive")
 
 
 def known_by(t: TableSet, day: dt.date) -> DataFrame:
@@ -227,15 +222,11 @@ def backfill_suggestions(spark: SparkSession, root: str, from_date: dt.date | No
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
     def one_day(day: dt.date) -> None:
-        doc = t.output("published", f"backfill_predictions/as_of={day.isoformat()}")
-        ranked = _daily(t, known_by(t, day), day, settings, default_region, doc)
-        _replace_days(t, ranked.withColumn("as_of", F.lit(day)), "suggestion_backfill")
+        _daily(t, known_by(t, day), day, settings, default_region, "suggestion_backfill", "backfill_predictions")
 
     with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(days))) as pool:
         list(pool.map(one_day, days))
-    back = spark.read.parquet(t.output("tables", "suggestion_backfill"))
-    back = back.select(F.col("as_of").cast("date"), *SUGGESTION_COLUMNS)
-    return back.where(F.col("as_of").between(F.lit(start), F.lit(end)))
+    return _all_days(t, "suggestion_backfill").where(F.col("as_of").between(F.lit(start), F.lit(end)))
 
 
 def _month(value: str | dt.date) -> dt.date:

@@ -1,0 +1,71 @@
+"""Tables that take one batch at a time and always equal a full recompute.
+
+Rows lie in hash buckets of a key. A batch rewrites only the buckets that it
+touches, in a folder ``seq=N`` of its own, and is then entered in the log with
+its label. A crash before that leaves the earlier buckets current, and the retry
+overwrites the unfinished folder. A label in the log is not applied again.
+A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.session import path_exists
+
+#: Choose more for large tables: a batch rewrites whole buckets.
+BUCKETS = 8
+LOG_SCHEMA = "seq int, label string, buckets array<int>"
+
+
+class BucketedTable:
+    """Rows with the same ``keys`` share a bucket, so a merge sees all of them."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], buckets: int = BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+    @cached_property
+    def log(self) -> list[Row]:
+        """The batches applied so far, oldest first; read once, then kept up to date with this object's own."""
+        if not path_exists(self.spark, f"{self.root}/_log"):
+            return []
+        return sorted(self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect(), key=lambda e: e["seq"])
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of these buckets only where some are given."""
+        newest = {b: entry["seq"] for entry in self.log for b in entry["buckets"]}
+        paths = [f"{self.root}/seq={seq}/bucket={b}" for b, seq in newest.items() if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def apply(self, label: str, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Merge ``batch`` with the rows of the buckets that it touches; returns these buckets.
+
+        ``merge`` gets old and new rows together and must leave a row in each bucket.
+        """
+        for entry in self.log:
+            if entry["label"] == label:
+                return entry["buckets"]
+        touched = [r[0] for r in batch.select(self.bucket).distinct().collect()]
+        self.put(label, merge(self.read(touched).unionByName(batch)), touched)
+        return touched
+
+    def put(self, label: str, rows: DataFrame, buckets: list[int]) -> None:
+        """Replace these buckets by ``rows`` unless ``label`` was applied."""
+        if any(entry["label"] == label for entry in self.log):
+            return
+        seq = self.log[-1]["seq"] + 1 if self.log else 0
+        # Rebalancing gives a bucket few files and splits one that is large.
+        (rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.root}/seq={seq}"))
+        entry = Row(seq=seq, label=label, buckets=buckets)
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self.log.append(entry)

@@ -1,11 +1,9 @@
 """Latest forecast per region and target day, maintained from a stream of responses.
 
-Each micro-batch decodes its responses and writes, per (region,
-forecast_date), its best candidate to ``updates/batch_id=N``. The current
-table keeps, per key, the candidate with the latest ``fetched_at`` (ties to
-the greater body text). Choosing the maximum is order-independent and
-idempotent, so replays, restarts and late or repeated fetches all converge
-on the same table.
+Each micro-batch decodes its responses and updates, per (region,
+forecast_date), the forecast with the latest ``fetched_at`` (ties to the
+greater body text). Choosing the maximum is order-independent and idempotent,
+so replays, restarts and late or repeated fetches all converge on the same table.
 """
 
 from __future__ import annotations
@@ -15,45 +13,44 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.schemas import WEATHER_FORECASTS
 from shelfcast.sources.weather import decode_forecast
+from shelfcast.streaming.bucketed import BucketedTable
 
 MEASURES = ("temp_max", "temp_min", "rain_mm", "rain_prob", "weather_code")
+KEYS = ("region", "forecast_date")
 
 
-def latest_positions(responses: DataFrame) -> DataFrame:
-    """Best position per (region, forecast_date) among ``responses``."""
+def latest_positions(rows: DataFrame) -> DataFrame:
+    """The row of the latest fetch per (region, forecast_date)."""
+    others = [c for c in rows.columns if c not in KEYS]
+    best = F.max_by(F.struct(*others), F.struct("fetched_at", "body"))
+    return rows.groupBy(*KEYS).agg(best.alias("_v")).select(*KEYS, "_v.*")
+
+
+def _positions(responses: DataFrame) -> DataFrame:
     rows = decode_forecast(responses, carry=("body",)).where(F.col("forecast_date").isNotNull())
-    best = F.max_by(F.struct(F.col("day_index").alias("lead_days"), *MEASURES),
-                    F.struct("fetched_at", "body"))
-    return (rows.groupBy("region", "forecast_date")
-            .agg(F.max(F.struct("fetched_at", "body")).alias("_k"), best.alias("_v"))
-            .select("region", "forecast_date", F.col("_k.fetched_at").alias("fetched_at"),
-                    F.col("_k.body").alias("body"), "_v.*"))
+    return latest_positions(rows.select(*KEYS, "fetched_at", "body", F.col("day_index").cast("int").alias("lead_days"), *MEASURES))
+
 
+def _table(spark: SparkSession, table: str) -> BucketedTable:
+    nothing = _positions(spark.createDataFrame([], WEATHER_FORECASTS))
+    schema = ", ".join(f"{name} {kind}" for name, kind in nothing.dtypes)
+    return BucketedTable(spark, table, schema, KEYS)
 
-def maintain_latest_forecasts(spark: SparkSession, source: str, updates: str, checkpoint: str,
+
+def maintain_latest_forecasts(spark: SparkSession, source: str, table: str, checkpoint: str,
                               files_per_batch: int | None = 1) -> None:
-    """Process newly landed forecast files into per-batch candidate sets."""
+    """Bring the table up to date with newly landed forecast files."""
     reader = spark.readStream.schema(WEATHER_FORECASTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest_positions(batch).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        _table(batch.sparkSession, table).apply(str(batch_id), _positions(batch), latest_positions)
 
-    q = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    (reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def read_latest_forecasts(spark: SparkSession, updates: str) -> DataFrame:
+def read_latest_forecasts(spark: SparkSession, table: str) -> DataFrame:
     """Current table: one row per (region, forecast_date) from its latest fetch."""
-    return (latest_positions_from_log(spark.read.parquet(updates))
-            .select("region", "forecast_date", "fetched_at", F.col("lead_days").cast("int"), *MEASURES))
-
-
-def latest_positions_from_log(log: DataFrame) -> DataFrame:
-    best = F.max_by(F.struct("fetched_at", "lead_days", *MEASURES), F.struct("fetched_at", "body"))
-    return log.groupBy("region", "forecast_date").agg(best.alias("_v")).select("region", "forecast_date", "_v.*")
+    return _table(spark, table).read().select(*KEYS, "fetched_at", "lead_days", *MEASURES)

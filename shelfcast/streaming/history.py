@@ -4,15 +4,16 @@ Batches of primary lines and supplementary records arrive in any order and
 may be replayed. Each maintained table always equals the full recompute
 over everything received:
 
-* ``OrderHistoryStore`` keeps every positive row once per (feed, source id);
-  the history is its primary rows plus the supplementary rows that no
-  primary row blocks, so a later primary batch removes records it blocks.
-* ``SeriesProfileStore`` keeps mergeable partial aggregates per (store,
-  product, order time, feed): line count, quantity sum and the earliest
-  known name and unit with their series-order key. A profile sums the
-  partials of a series, skipping supplementary partials whose order time a
-  primary partial has, which is exactly the blocking rule restricted to one
-  series. Its state is bounded by distinct order times, not by lines.
+* ``OrderHistoryStore`` keeps the merged history. Lines and records that can
+  block each other share a bucket, so a later primary batch removes the
+  records that it blocks.
+* ``SeriesProfileStore`` keeps the profile of every series and, to renew it,
+  mergeable partial aggregates per (store, product, order time, feed): line
+  count, quantity sum and the earliest known name and unit with their
+  series-order key. A profile sums the partials of a series, skipping
+  supplementary partials whose order time a primary partial has, which is
+  exactly the blocking rule restricted to one series. The partials are bounded
+  by distinct order times, not by lines.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.history import SERIES
 from shelfcast.operators.orders import (
     MATCH_KEYS, MERGED_COLUMNS, PRIMARY, SUPPLEMENT, feed_rank, positive_orders, tag_primary, tag_supplement,
     unseen_orders,
 )
 from shelfcast.sources.orders import PRIMARY_COLUMNS
-from shelfcast.streaming.versioned import VersionedTable
+from shelfcast.streaming.bucketed import BucketedTable
 
 HISTORY_SCHEMA = ("feed string, source_id bigint, store_id string, sku_id string, sku_name string, "
                   "unit string, order_date timestamp_ntz, qty double")
@@ -33,6 +35,7 @@ PARTIALS_SCHEMA = ("store_id string, sku_id string, order_date timestamp_ntz, fe
                    "qty_sum double, first_name struct<order_date: timestamp_ntz, rank: int, source_id: bigint, "
                    "value: string>, first_unit struct<order_date: timestamp_ntz, rank: int, source_id: bigint, "
                    "value: string>")
+PROFILE_SCHEMA = "store_id string, sku_id string, sku_name string, unit string, mean_qty double, n_lines bigint"
 
 
 def _tagged_batch(lines: DataFrame | None, records: DataFrame | None) -> DataFrame:
@@ -44,29 +47,26 @@ def _tagged_batch(lines: DataFrame | None, records: DataFrame | None) -> DataFra
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(*MERGED_COLUMNS)
 
 
 class OrderHistoryStore:
-    """Upsert of both feeds by (feed, source_id); the history view applies primary-wins blocking."""
+    """The merged history, with every row once per (feed, source id)."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, HISTORY_SCHEMA)
+        self.table = BucketedTable(spark, root, HISTORY_SCHEMA, MATCH_KEYS)
 
-    def apply(self, label: str, lines: DataFrame | None = None, records: DataFrame | None = None) -> bool:
-        batch = _tagged_batch(lines, records)
-
-        def merge(current: DataFrame) -> DataFrame:
+    def apply(self, label: str, lines: DataFrame | None = None, records: DataFrame | None = None) -> None:
+        def merge(rows: DataFrame) -> DataFrame:
             # Re-delivered ids are identical rows: keep one per (feed, id).
-            return current.unionByName(batch).dropDuplicates(["feed", "source_id"])
+            rows = rows.dropDuplicates(["feed", "source_id"])
+            prim = rows.where(F.col("feed") == PRIMARY)
+            return prim.unionByName(unseen_orders(rows.where(F.col("feed") == SUPPLEMENT), prim))
 
-        return self.table.apply(label, merge)
+        self.table.apply(label, _tagged_batch(lines, records), merge)
 
     def history(self) -> DataFrame:
-        rows = self.table.current()
-        prim = rows.where(F.col("feed") == PRIMARY)
-        sup = rows.where(F.col("feed") == SUPPLEMENT)
-        return prim.unionByName(unseen_orders(sup, prim)).select(*MERGED_COLUMNS)
+        return self.table.read().select(*MERGED_COLUMNS)
 
 
 def _first(col: str) -> F.Column:
@@ -76,12 +76,13 @@ def _first(col: str) -> F.Column:
 
 
 class SeriesProfileStore:
-    """Per-series profile maintained from mergeable partials."""
+    """Per-series profiles, renewed from mergeable partials where a batch touches them."""
 
     KEYS = ("store_id", "sku_id", "order_date", "feed")
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, PARTIALS_SCHEMA)
+        self.parts = BucketedTable(spark, f"{root}/partials", PARTIALS_SCHEMA, SERIES)
+        self.profiles = BucketedTable(spark, f"{root}/profiles", PROFILE_SCHEMA, SERIES)
 
     @classmethod
     def partials(cls, rows: DataFrame) -> DataFrame:
@@ -91,18 +92,20 @@ class SeriesProfileStore:
             F.count(F.lit(1)).alias("n"), F.sum("qty").alias("qty_sum"),
             _first("sku_name").alias("first_name"), _first("unit").alias("first_unit"))
 
-    def apply(self, label: str, lines: DataFrame | None = None, records: DataFrame | None = None) -> bool:
-        batch = self.partials(_tagged_batch(lines, records))
-
-        def merge(current: DataFrame) -> DataFrame:
-            return (current.unionByName(batch).groupBy(*self.KEYS)
+    def apply(self, label: str, lines: DataFrame | None = None, records: DataFrame | None = None) -> None:
+        def merge(rows: DataFrame) -> DataFrame:
+            return (rows.groupBy(*self.KEYS)
                     .agg(F.sum("n").alias("n"), F.sum("qty_sum").alias("qty_sum"),
                          F.min("first_name").alias("first_name"), F.min("first_unit").alias("first_unit")))
 
-        return self.table.apply(label, merge)
+        touched = self.parts.apply(label, self.partials(_tagged_batch(lines, records)), merge)
+        self.profiles.put(label, self._profiles(self.parts.read(touched)), touched)
 
     def profile(self) -> DataFrame:
-        parts = self.table.current()
+        return self.profiles.read()
+
+    @staticmethod
+    def _profiles(parts: DataFrame) -> DataFrame:
         blocked_keys = parts.where(F.col("feed") == PRIMARY).select(*MATCH_KEYS).distinct()
         sup = parts.where(F.col("feed") == SUPPLEMENT).join(blocked_keys, list(MATCH_KEYS), "left_anti")
         live = parts.where(F.col("feed") == PRIMARY).unionByName(sup)

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.sources.schemas import ORDER_LINES
+from shelfcast.streaming.bucketed import BucketedTable
 
 CLEAN_COLUMNS = ("line_id", "store_id", "sku_id", "sku_name", "unit", "order_date", "order_day",
                  "qty", "loaded_at")
 #: Load month of lines without a load time.
 NO_MONTH = "1970-01-01"
 LEDGER_SCHEMA = "line_id bigint, load_month date, batch_id bigint"
+TOTALS_SCHEMA = "store_id string, order_day date, lines bigint, total_qty double"
 
 
 def order_line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -95,22 +97,24 @@ def read_clean_lines(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*CLEAN_COLUMNS)
 
 
-def maintain_store_day_totals(spark: SparkSession, source: str, updates: str, progress: str,
+def _totals_table(spark: SparkSession, table: str) -> BucketedTable:
+    return BucketedTable(spark, table, TOTALS_SCHEMA, ("store_id", "order_day"))
+
+
+def maintain_store_day_totals(spark: SparkSession, source: str, table: str, progress: str,
                               files_per_batch: int | None = None) -> None:
-    """Keep per-(store, order day) line counts and quantity totals current as lines land.
+    """Keep per-(store, order day) line counts and quantity totals current as lines land."""
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("store_id", "order_day").agg(F.sum("lines").alias("lines"), F.sum("total_qty").alias("total_qty"))
 
-    Each batch writes what it adds to the store-days that it touches;
-    ``read_store_day_totals`` sums these.
-    """
     def write(new: DataFrame, batch_id: int) -> None:
-        (new.where(line_problem().isNull()).groupBy("store_id", F.to_date("order_date").alias("order_day"))
-         .agg(F.count("*").alias("lines"), F.sum("qty").alias("total_qty"))
-         .write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}"))
+        totals = (new.where(line_problem().isNull()).groupBy("store_id", F.to_date("order_date").alias("order_day"))
+                  .agg(F.count("*").alias("lines"), F.sum("qty").alias("total_qty")))
+        _totals_table(new.sparkSession, table).apply(str(batch_id), totals, add)
 
     _for_new_lines(spark, source, progress, files_per_batch, write)
 
 
-def read_store_day_totals(spark: SparkSession, updates: str) -> DataFrame:
+def read_store_day_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current totals of every store-day."""
-    return (spark.read.parquet(updates).groupBy("store_id", "order_day")
-            .agg(F.sum("lines").alias("lines"), F.sum("total_qty").alias("total_qty")))
+    return _totals_table(spark, table).read()

@@ -41,9 +41,9 @@ def test_merge_primary_wins_and_repeats_stay(spark):
         ("primary", "a", 5.0), ("primary", "c", 2.0), ("primary", "c", 2.0), ("primary", None, 1.0),
         ("supplement", "b", 4.0), ("supplement", "d", 3.0), ("supplement", "d", 3.0),
         ("supplement", "a", 6.0)], key=str)
-    # Merging the same supplement twice adds nothing.
-    twice = orders.merge_orders(prim, sup.unionByName(sup))
-    assert twice.count() == merged.count() + 4
+    # Merging the same supplement into the merged history adds nothing.
+    known = merged.withColumnRenamed("source_id", "line_id").select(*prim.columns)
+    assert orders.merge_orders(known, sup).count() == merged.count()
 
 
 def test_holiday_rules_on_a_march_calendar(spark):
