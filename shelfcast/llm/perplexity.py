@@ -108,7 +108,7 @@ def _chances(grams: DataFrame, tables: dict[int, tuple[DataFrame, DataFrame]], o
 
 def _block_scores(key: tuple, docs: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
     chances = chances.sort_values("gram")
-    grams, cost = chances["gram"].to_numpy(), -np.log(chances["chance"].to_numpy())
+    grams, cost = chances["gram"].to_numpy(), -np.log(chances["chance"].to_numpy(np.float64))
     found = []
     for rows in _groups(docs):
         own, sizes = _units(rows["text"])
@@ -128,7 +128,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block: Column) -> DataFram
     """
     rows = in_batches(docs).select("doc_id", "lang", "text", block.cast("bigint").alias("block"))
     held = cut(rows.select("block", "text").mapInPandas(_block_grams, "block bigint, gram bigint"))
-    chances = cut(_chances(held.select("gram").distinct(), _model(trusted)))
+    # Single precision is ample for a mean over a text and halves what every block gathers.
+    chances = cut(_chances(held.select("gram").distinct(), _model(trusted)).withColumn("chance", F.col("chance").cast("float")))
     costs = held.join(chances, "gram").select("block", "gram", "chance")
     scores = rows.groupBy("block").cogroup(costs.groupBy("block")).applyInPandas(
         _block_scores, "doc_id bigint, lang string, perplexity double")
