@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from shelfcast.llm import words
 from shelfcast.llm.shared import cut, in_batches
 
-#: Words that take part in a hash (1) and words that may differ (0).
-MASKS = ("11111111", "1110110101", "1101010011001", "1011100011")
+#: Words that take part in a hash (1) and words that may differ (0). Wherever a quarter of
+#: 8 to ``LEAST_WORDS`` words was replaced, at least one mask selects only words that stayed.
+MASKS = ("11111", "111011", "101111", "11001011", "11110001", "10100111", "11010101")
 #: A leak is a stretch of so many words, or the whole item where it is shorter, of which this share is equal.
 LEAST_WORDS = 13
 LEAST_EQUAL = 0.75
+#: Items of fewer words are too short to tell from chance.
+LEAST_ITEM = 8
 #: Size of the bitmap that tells documents' hashes that may occur in the benchmark from all others.
 BITMAP_BITS = 26
 BLOCK_BITS = 15
@@ -43,7 +46,9 @@ def _benchmark_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first, texts in words.groups(batch["text"]):
             hashes, firsts = words.word_hashes(texts)
+            ample = np.repeat(np.diff(firsts) >= LEAST_ITEM, np.diff(firsts))
             for seed, at, inside in _seeds(hashes, firsts):
+                inside &= ample[at]
                 at = at[inside]
                 text = np.searchsorted(firsts, at, "right") - 1
                 yield pd.DataFrame({"seed": seed[inside].view(np.int64), "item_id": batch["item_id"].to_numpy()[first + text],
@@ -75,9 +80,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are separated by white space and compare with A-Z lower-cased;
     positions and lengths count words. A passage is a stretch of at least
     ``LEAST_WORDS`` words in which three of four or more words are equal, place
-    by place; items with fewer words must occur as a whole. Items of under
-    eight words are too short to tell from chance and have no leaks, nor have
-    null and empty texts. Other columns are ignored.
+    by place; items with fewer words must occur from end to end, as equal as
+    that. Items of under eight words are too short to tell from chance and have
+    no leaks, nor have null and empty texts. Other columns are ignored.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null")
     seeds = cut(items.mapInPandas(_benchmark_seeds, "seed bigint, item_id bigint, item_at bigint"))

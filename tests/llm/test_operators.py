@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -290,6 +291,19 @@ def test_leaks_survive_replaced_words(spark):
     assert (first["doc_start"], first["item_start"], first["n_words"], first["n_equal"]) == (100, 0, 30, 30)
 
 
+def test_leaks_survive_every_placement_of_replaced_words(spark):
+    items = [" ".join(f"i{n}w{k}" for k in range(n)) for n in (7, 8, 11, 12, 13)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts, want = [items[0]], set()
+    for i, item in enumerate(items[1:], 1):
+        n = len(item.split())
+        for places in itertools.combinations(range(n), n // 4):
+            want.add((len(texts), i))
+            texts.append(f"before it {' '.join('new' if k in places else w for k, w in enumerate(item.split()))} and after")
+    found = decontamination.leaks(frame(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = frame(spark, ODD).where("false")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
