@@ -1,6 +1,8 @@
-"""Quality of documents by the perplexity of an interpolated modified Kneser-Ney model.
+"""Quality of documents by their perplexity under two models of trusted text.
 
-The model predicts each character from the three before it. Its counts come
+One predicts words and learns from every sequence of words (see ``word_model``).
+The other, an interpolated modified Kneser-Ney model, judges how words are
+spelled, also unknown ones. It predicts each character from the three before it. Its counts come
 from trusted text and stay distributed: they are sharded by n-gram and joined
 with the n-grams that the documents hold. An n-gram is one 64-bit number, 16
 bits for each UTF-16 unit, the last unit lowest.
@@ -15,11 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm import word_model
 from shelfcast.llm.shared import cut, in_batches, rows_with_ids
 
 ORDER = 4
 #: Documents stay up to the perplexity that this share of their language's trusted documents keeps to.
 QUANTILE = 0.995
+SCORES = "doc_id bigint, lang string, perplexity double, word_perplexity double, word_perplexity_of_others double"
 
 
 def _units(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -106,51 +110,66 @@ def _chances(grams: DataFrame, tables: dict[int, tuple[DataFrame, DataFrame]], o
     return found.select("gram", F.coalesce(chance, "less").alias("chance"))  # a context that is unknown tells nothing
 
 
-def _block_scores(key: tuple, docs: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
-    chances = chances.sort_values("gram")
+def _block_scores(key: tuple, docs: pd.DataFrame, costs: pd.DataFrame) -> pd.DataFrame:
+    spelling = costs["chance"].notna()
+    chances = costs[spelling].sort_values("gram")
+    counts = costs.loc[~spelling, ["gram", "n", "kinds"]].drop_duplicates("gram").sort_values("gram")
     grams, cost = chances["gram"].to_numpy(), -np.log(chances["chance"].to_numpy(np.float64))
     found = []
     for rows in _groups(docs):
         own, sizes = _units(rows["text"])
         total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), cost[np.searchsorted(grams, own)] if len(own) else None, len(sizes))
+        by_words, by_others = word_model.score(rows["text"], counts)
         found.append(pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"],
-                                   "perplexity": np.where(sizes > 0, np.exp(total / np.maximum(sizes, 1)), np.nan)}))
-    return pd.concat(found) if found else pd.DataFrame(columns=["doc_id", "lang", "perplexity"])
+                                   "perplexity": np.where(sizes > 0, np.exp(total / np.maximum(sizes, 1)), np.nan),
+                                   "word_perplexity": by_words, "word_perplexity_of_others": by_others}))
+    return pd.concat(found) if found else pd.DataFrame(columns=[c.split()[0] for c in SCORES.split(", ")])
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, block: Column) -> DataFrame:
-    """``doc_id, lang, perplexity`` per character for every row, by a model of the ``text`` of ``trusted``.
+    """For every row its perplexities by models of the ``text`` of ``trusted``.
 
-    Null and empty texts have a null perplexity. ``block`` is an expression over
+    ``perplexity`` is per character, ``word_perplexity`` per word, and
+    ``word_perplexity_of_others`` the same without what the row's own text
+    adds to the model, for rows that are trusted themselves. Null and empty
+    texts have null perplexities, texts without words null ones per word. ``block`` is an expression over
     the columns of ``docs`` that parts them into blocks of some megabytes; rows
     that lie together in their files should share one. Each block gathers the
-    probabilities of the n-grams that it holds.
+    probabilities and counts of the n-grams that it holds.
     """
     rows = in_batches(docs).select("doc_id", "lang", "text", block.cast("bigint").alias("block"))
     held = cut(rows.select("block", "text").mapInPandas(_block_grams, "block bigint, gram bigint"))
     # Single precision is ample for a mean over a text and halves what every block gathers.
     chances = cut(_chances(held.select("gram").distinct(), _model(trusted)).withColumn("chance", F.col("chance").cast("float")))
-    costs = held.join(chances, "gram").select("block", "gram", "chance")
+    costs = held.join(chances, "gram").select("block", "gram", "chance").unionByName(
+        word_model.block_counts(rows, trusted), allowMissingColumns=True)
     scores = rows.groupBy("block").cogroup(costs.groupBy("block")).applyInPandas(
-        _block_scores, "doc_id bigint, lang string, perplexity double")
-    return scores.withColumn("perplexity", F.nanvl("perplexity", F.lit(None).cast("double")))
+        _block_scores, SCORES)
+    return scores.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in scores.columns[2:]})
 
 
 def quality(docs: DataFrame, labels: DataFrame, block: Column, quantile: float = QUANTILE) -> DataFrame:
-    """``doc_id, lang, perplexity, threshold, kept`` for every row.
+    """``doc_id, lang, perplexity, threshold, word_perplexity, word_threshold, kept`` for every row.
 
     ``labels`` (``doc_id, quality``) marks trusted documents with 1. A document
-    stays when its perplexity is at most the ``quantile`` of the trusted
-    documents of its language, or of all where that language has none. Texts
-    without perplexity don't stay. Without any trusted document all others do.
+    stays when each perplexity is at most the ``quantile`` of the trusted
+    documents of its language, or of all where that language has none. Per word,
+    trusted documents are judged by the others. Texts without perplexity don't
+    stay; those without words are judged by their characters alone. Without any
+    trusted document all others do.
     """
     trusted = labels.where("quality = 1").select("doc_id").distinct()
-    scores = cut(perplexities(docs, rows_with_ids(docs, trusted), block))
-    known = scores.join(trusted, "doc_id", "left_semi")
-    limit = lambda: F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
-    overall = known.agg(limit()).first()["threshold"]
-    limits = known.groupBy(F.col("lang").alias("own")).agg(limit())
-    threshold = F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf")))
-    return (scores.join(limits, scores["lang"].eqNullSafe(limits["own"]), "left")
-            .select("doc_id", "lang", "perplexity", threshold.alias("threshold"))
-            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))))
+    scores = perplexities(docs, rows_with_ids(docs, trusted), block)
+    own = F.when(F.col("trusted"), F.col("word_perplexity_of_others")).otherwise(F.col("word_perplexity"))
+    scores = cut(scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+                 .withColumn("word_perplexity", own).drop("word_perplexity_of_others"))
+    known = scores.where("trusted")
+    limits = [F.percentile_approx(c, quantile, 10_000).alias(t)
+              for c, t in (("perplexity", "threshold"), ("word_perplexity", "word_threshold"))]
+    overall = known.agg(*limits).first()
+    by_lang = known.groupBy(F.col("lang").alias("own")).agg(*limits)
+    threshold = {t: F.coalesce(t, F.lit(overall[t]).cast("double"), F.lit(float("inf"))) for t in ("threshold", "word_threshold")}
+    return (scores.join(by_lang, scores["lang"].eqNullSafe(by_lang["own"]), "left").withColumns(threshold)
+            .select("doc_id", "lang", "perplexity", "threshold", "word_perplexity", "word_threshold")
+            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+                        & F.coalesce(F.col("word_perplexity") <= F.col("word_threshold"), F.lit(True))))

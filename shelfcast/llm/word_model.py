@@ -1,0 +1,122 @@
+"""How well trusted text predicts the words of documents: an interpolated Witten-Bell model of word n-grams.
+
+Each word is predicted from the two before it. Every n-gram of the trusted text
+counts, so the model grows with that text; its counts stay distributed. A
+document that is itself trusted would find all of its n-grams again. Each text
+therefore also has a perplexity under the model without its own counts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.llm import words
+from shelfcast.llm.shared import cut, in_batches
+
+ORDER = 3
+#: Stands after the last word of a text, so that every n-gram has as many followers as occurrences.
+END = np.uint64(0x5851F42D4C957F2D)
+
+
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each word and end its text, its place there, and the n-grams of 0 to ``ORDER`` words that end with it.
+
+    Where a text has too few words before, an n-gram has no meaning. Texts without words have no end.
+    """
+    hashes, firsts = words.word_hashes(texts)
+    full = np.flatnonzero(np.diff(firsts))
+    tokens = np.insert(hashes, firsts[full + 1], END)
+    sizes = np.diff(firsts)[full] + 1
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = [np.zeros(len(tokens), np.uint64) for _ in range(ORDER + 1)]
+    for k in range(1, ORDER + 1):
+        grams[k][k - 1 :] = words.sequence_hashes(tokens, range(k))[: max(0, len(tokens) - k + 1)]
+    return np.repeat(full, sizes), place, grams
+
+
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, texts in words.groups(batch["text"]):
+            _, place, grams = _grams(texts)
+            yield pd.DataFrame({"gram": [0], "context": [None], "n": [len(place)]}).astype({"context": "Int64"})
+            for k in range(1, ORDER + 1):
+                at = np.flatnonzero(place >= k - 1)
+                found, first, count = np.unique(grams[k][at], return_index=True, return_counts=True)
+                context = grams[k - 1][at[first] - 1] if k > 1 else np.zeros(len(found), np.uint64)
+                yield pd.DataFrame({"gram": found.view(np.int64), "context": context.view(np.int64), "n": count})
+
+
+def _perplexities(texts: list[bytes], known: np.ndarray, n: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Perplexity per word of each text, under all counts and under those of the other texts.
+
+    ``known`` are n-grams in ascending order, ``n`` how often each occurs, ``kinds`` how many different words follow it.
+    """
+    text, place, grams = _grams(texts)
+    size = np.bincount(text, minlength=len(texts))
+    found = []
+    at, hit = [], []
+    for own in grams:
+        i = np.minimum(np.searchsorted(known, own.view(np.int64)), max(0, len(known) - 1))
+        at.append(i)
+        hit.append(known[i] == own.view(np.int64) if len(known) else np.zeros(len(own), bool))
+    number = [np.where(h, n[i], 0) if len(known) else np.zeros(len(text)) for i, h in zip(at, hit)]
+    follow = [np.where(h, kinds[i], 0) if len(known) else np.zeros(len(text)) for i, h in zip(at, hit)]
+    before = np.maximum(np.arange(len(text)) - 1, 0)
+    for without_own in (False, True):
+        chance = None
+        pair = text  # the context's number among the different pairs of text and context
+        taken = size[text]
+        for k in range(1, ORDER + 1):
+            valid = place >= k - 1
+            context = before if k > 1 else np.arange(len(text))
+            total, different, count = number[k - 1][context], follow[k - 1][context], number[k]
+            if without_own:
+                _, first, inverse, times = np.unique(words.mixed(grams[k] + words.mixed(text.astype(np.uint64))),
+                                                     return_index=True, return_inverse=True, return_counts=True)
+                gone = first[valid[first] & (count[first] <= times[inverse[first]])]  # n-grams of this text alone
+                lost = np.bincount(pair[context[gone]], minlength=len(text) + len(texts))
+                total, different = total - taken[context], different - lost[pair[context]]
+                count = count - times[inverse]
+                pair, taken = inverse, times[inverse]
+            total, different, count = (np.maximum(x, 0) for x in (total, different, count))
+            if chance is None:
+                chance = 1 / (different + 1.0)
+            chance = np.where(valid & (total > 0), (count + different * chance + (k == 1) * chance)
+                              / np.maximum(total + different + (k == 1), 1), chance)
+        cost = np.bincount(text, -np.log(chance), len(texts)) if len(text) else np.zeros(len(texts))
+        found.append(np.where(size > 0, np.exp(cost / np.maximum(size, 1)), np.nan))
+    return found[0], found[1]
+
+
+def _block_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The n-grams of every block; one that several batches hold may come more than once."""
+    for batch in batches:
+        for block, rows in batch.groupby("block", sort=False):
+            for _, texts in words.groups(rows["text"]):
+                _, place, grams = _grams(texts)
+                found = [np.unique(own[place >= k - 1]) for k, own in enumerate(grams)]
+                yield pd.DataFrame({"block": block, "gram": np.concatenate(found).view(np.int64)})
+
+
+def block_counts(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``block, gram, n, kinds``: counts in ``trusted`` of the n-grams that each block of ``rows`` holds."""
+    counts = cut(in_batches(trusted).select("text").mapInPandas(_counts, "gram bigint, context bigint, n bigint")
+                 .groupBy("gram").agg(F.min("context").alias("context"), F.sum("n").alias("n")))
+    followers = counts.where("context is not null").groupBy(F.col("context").alias("gram")).agg(F.count("*").alias("kinds"))
+    table = counts.select("gram", "n").join(followers, "gram", "left").select("gram", "n", F.coalesce("kinds", F.lit(0)).alias("kinds"))
+    return rows.select("block", "text").mapInPandas(_block_grams, "block bigint, gram bigint").join(table, "gram")
+
+
+def score(texts: pd.Series, counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Perplexity per word of each text, under all counts and under those of the other texts; NaN without words.
+
+    ``counts`` has different ``gram`` in ascending order.
+    """
+    known, n, kinds = (counts[c].to_numpy(np.int64) for c in ("gram", "n", "kinds"))
+    parts = [_perplexities(group, known, n, kinds) for _, group in words.groups(texts)]
+    return tuple(np.concatenate(p) for p in zip(*parts))

@@ -154,6 +154,43 @@ def test_perplexity_equals_the_textbook_model(spark):
         assert r["perplexity"] == pytest.approx(math.exp(cost))
 
 
+def witten_bell(trusted, words):
+    """Perplexity of words by trigram counts, as the textbook has it."""
+    counts, followers = Counter(), defaultdict(set)
+    for t in trusted:
+        for i in range(len(t)):
+            for k in range(min(3, i + 1)):
+                counts[tuple(t[i - k : i])] += 1
+                counts["after", tuple(t[i - k : i]), t[i]] += 1
+                followers[tuple(t[i - k : i])].add(t[i])
+    cost = 0
+    for i, word in enumerate(words):
+        chance = 1 / (len(followers[()]) + 1)
+        for k in range(min(3, i + 1)):
+            context = tuple(words[i - k : i])
+            if counts[context]:
+                kinds = len(followers[context]) + (k == 0)  # one more for all unknown words
+                chance = (counts["after", context, word] + kinds * chance) / (counts[context] + kinds)
+        cost -= math.log(chance)
+    return math.exp(cost / len(words))
+
+
+def test_word_perplexity_learns_from_word_sequences_of_other_texts(spark):
+    trusted = [prose(i, 200, 50) for i in range(5)]
+    shuffled = " ".join(random.Random(1).sample(trusted[0].split(), 200))
+    texts = trusted + [shuffled, "w1 w1 w1 w1", "w2 unknown", "one", None, " "]
+    split = lambda t: [*t.split(), "</s>"]
+    for r in perplexity.perplexities(frame(spark, texts), frame(spark, trusted), F.col("doc_id") % 3).collect():
+        i, text = r["doc_id"], texts[r["doc_id"]]
+        if not (text or "").strip():
+            assert r["word_perplexity"] is None
+            continue
+        assert r["word_perplexity"] == pytest.approx(witten_bell(map(split, trusted), split(text)))
+        if i < len(trusted):
+            others = [split(t) for t in trusted[:i] + trusted[i + 1 :]]
+            assert r["word_perplexity_of_others"] == pytest.approx(witten_bell(others, split(text)))
+
+
 def test_low_quality_is_dropped_and_quality_stays(spark, sf_mid):
     found = jobs.perplexity_filter(spark, sf_mid).join(jobs.table(spark, sf_mid, "labels"), "doc_id")
     shares = {r["quality"]: r["kept"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
