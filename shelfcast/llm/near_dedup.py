@@ -68,19 +68,26 @@ def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "shingles": [s.tobytes() for s in words.shingle_sets(texts, SHINGLE_WORDS)]})
 
 
-def _links_within(ids: np.ndarray, parts: np.ndarray, active: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def _links_within(ids: np.ndarray, parts: np.ndarray, active: np.ndarray, main: np.ndarray,
+                  sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that join the parts of one group as far as similar documents join them.
 
-    Each ``active`` document is compared with all others, unless the group's
-    largest part already holds it: every missing link has an end outside that part.
+    Each ``active`` document is compared with all others, unless one certain part
+    already holds it: every missing link has an end outside that part. Where all
+    documents are active, this is the largest part. Otherwise it is the part of
+    the ``main`` documents, which start no comparison in any cell of the group;
+    without such documents here, every active one is compared.
     """
     _, part = np.unique(parts, return_inverse=True)
     signature = signatures(sets)
     sizes = np.array([len(s) for s in sets])
     todo, links = active.copy(), []
     while True:
-        largest = np.bincount(part).argmax()
-        outside = np.flatnonzero(todo & (part != largest))
+        if active.all():
+            settled = np.bincount(part).argmax()
+        else:
+            settled = part[main.argmax()] if main.any() else -1
+        outside = np.flatnonzero(todo & (part != settled))
         if not links and len(outside) == len(ids) - 1:
             outside = np.flatnonzero(todo)
         if not len(outside):
@@ -106,7 +113,7 @@ def _cell_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(own) > 1:
                 group = rows.iloc[own]
                 found += _links_within(group["doc_id"].to_numpy(), group["part"].to_numpy(), group["active"].to_numpy(),
-                                       [np.frombuffer(s, np.uint64) for s in group["shingles"]])
+                                       group["main"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]])
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     rest = None
@@ -122,7 +129,7 @@ def _cell_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _links(rows: DataFrame) -> DataFrame:
     """Compare the documents of each ``cell``; gives a link table that holds no more links than rows."""
-    return (rows.select("cell", "doc_id", "part", "active", "shingles").repartition("cell").sortWithinPartitions("cell")
+    return (rows.select("cell", "doc_id", "part", "active", "main", "shingles").repartition("cell").sortWithinPartitions("cell")
             .mapInPandas(_cell_links, "a bigint, b bigint"))
 
 
@@ -176,7 +183,7 @@ def _group_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     links = cut(_links(sets.join(groups, "doc_id").select(
         F.struct("cluster", block.alias("block"), F.lit(0).alias("outer")).alias("cell"), "doc_id",
-        F.col("doc_id").alias("part"), F.lit(True).alias("active"), "shingles")))
+        F.col("doc_id").alias("part"), F.lit(True).alias("active"), F.lit(False).alias("main"), "shingles")))
     large = groups.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -185,8 +192,8 @@ def _group_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     joined = components(links)
     parts = large.join(joined, large["doc_id"] == joined["node"], "left").select(
         "doc_id", "cluster", "n_shingles", "blocks", F.coalesce("component", "doc_id").alias("part"))
-    main = (parts.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max_by("part", "count").alias("main")))
-    parts = parts.join(main, "cluster").withColumn("active", F.col("part") != F.col("main"))
+    main = (parts.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("main_part")))
+    parts = parts.join(main, "cluster").withColumn("main", F.col("part") == F.col("main_part")).withColumn("active", ~F.col("main"))
     outer = parts.where("active").groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("outers"))
     parts = cut(parts.join(outer, "cluster"))
     sets = rows_with_ids(texts, parts).mapInPandas(_shingles, "doc_id bigint, shingles binary").join(parts, "doc_id")

@@ -10,6 +10,7 @@ import re
 import zipfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm import (
     archives, decontamination, exact_dedup, jobs, language_id, line_dedup, near_dedup, packing, perplexity, secret_scan, toxicity,
 )
+from shelfcast.llm import words as hashes
 from shelfcast.llm.shared import fresh_folder
 
 # Names that operators also use inside; they must not get in the way.
@@ -295,6 +297,22 @@ def test_near_copies_as_by_comparing_all_pairs(spark, monkeypatch):
     assert found() == want
 
 
+def test_near_copies_meet_across_blocks_of_equal_size(spark, monkeypatch):
+    texts = []
+    for seed in range(40):
+        words = prose(300 + seed, 100, 5000).split()
+        texts += [" ".join(words), " ".join(words[:-1] + ["other"])]
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 120)  # two blocks for each pair
+    assert {tuple(r) for r in near_dedup.near_duplicates(frame(spark, texts)).collect()} == near_groups(texts)
+
+
+def test_near_copies_link_a_larger_part_to_the_main_one():
+    sets = [np.sort(hashes.mixed(np.arange(k, k + 100, dtype=np.uint64))) for k in (1, 6, 6, 6)]
+    links = near_dedup._links_within(np.arange(4), np.array([0, 1, 1, 1]), np.array([False, True, True, True]),
+                                     np.array([True, False, False, False]), sets)
+    assert links == [(1, 0)]
+
+
 def test_secrets_as_by_plain_search(spark):
     # Invented strings that look like credentials.
     texts = ODD + ["password = 'abcdefgh1234' Token:short secret=abcdef.ghijkl_123 apiKey: zzzzzzzzzzzzzz",
