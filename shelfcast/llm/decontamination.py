@@ -94,11 +94,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for first, texts in words.groups(batch["text"]):
                 hashes, firsts = words.word_hashes(texts)
                 at, seed = _known_seeds(hashes, firsts, shared.value)
+                if not len(at):
+                    continue
                 text = np.searchsorted(firsts, at, "right") - 1
                 start = np.maximum(at - LEAST_WORDS, firsts[text])
                 stop = np.minimum(at + SPAN + LEAST_WORDS, firsts[text + 1])
-                new = np.flatnonzero(np.append(True, (start[1:] >= stop[:-1]) | (text[1:] != text[:-1]))) if len(at) else at
-                last = np.append(new[1:], len(at)) - 1 if len(at) else at
+                new = np.flatnonzero(np.append(True, (start[1:] >= stop[:-1]) | (text[1:] != text[:-1])))
+                last = np.append(new[1:], len(at)) - 1
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].to_numpy()[first + text[new]],
                     "first": start[new] - firsts[text[new]],

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
-    archives, decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, perplexity, secret_scan, toxicity,
+    archives, decontamination, exact_dedup, language_id, line_dedup, manifest, near_dedup, packing, perplexity, secret_scan, toxicity,
 )
 from shelfcast.llm.shared import documents, fresh_folder
 
@@ -105,3 +105,11 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of a benchmark item that a document holds, also with some words replaced."""
     return decontamination.leaks(documents(spark, root), table(spark, root, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's leaf and proof in a Merkle tree, after a trial in which a fifth of the texts are altered."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = manifest.manifest(documents(spark, root), tampered)
+    return found.select("doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -359,6 +359,11 @@ def test_leaks_survive_every_placement_of_replaced_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == want
 
 
+def test_texts_without_any_leak_give_no_rows(spark):
+    benchmark = spark.createDataFrame([(1, "alpha beta gamma delta epsilon zeta eta theta iota")], "item_id bigint, text string")
+    assert decontamination.leaks(frame(spark, ["some short text", "another one", *ODD]), benchmark).isEmpty()
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = frame(spark, ODD).where("false")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")

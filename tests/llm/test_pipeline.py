@@ -26,3 +26,9 @@ def test_repeated_rows_leave_one_row(spark, odd_dir):
     kept = corpus_pipeline.drop_exact_copies(spark, docs, odd_dir)
     texts = docs.where("doc_id is not null").select(F.coalesce("text", F.lit("")).alias("text")).distinct().count()
     assert kept.count() == kept.select(F.coalesce("text", F.lit(""))).distinct().count() <= texts
+
+
+def test_the_whole_pipeline_packs_documents_without_leaks(spark, sf_small):
+    pieces = corpus_pipeline.run(spark, sf_small)
+    assert 0 < pieces.select("doc_id").distinct().count() < jobs.documents(spark, sf_small).count()
+    assert pieces.groupBy("doc_id").agg(F.sum(F.octet_length("ids") / 4).alias("n"), F.max("doc_tokens").alias("all")).where("n <> all").isEmpty()
