@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import (
     archives, decontamination, exact_dedup, language_id, line_dedup, manifest, near_dedup, packing, perplexity, secret_scan, toxicity,
+    vector_dedup, whitening,
 )
 from shelfcast.llm.shared import documents, fresh_folder
 
@@ -113,3 +114,21 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     found = manifest.manifest(documents(spark, root), tampered)
     return found.select("doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root",
                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's place on the first four principal components, scaled to variance 1.
+
+    ``deviation`` is null where it has no room in 64 bits.
+    """
+    found = whitening.whiten(table(spark, root, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return found.select("vec_id", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("part.whitened").alias("whitened"),
+        F.col("part.explained").alias("explained"), "identity_error")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every vector its number of near copies and the smallest id of its group; that vector stays."""
+    found = vector_dedup.near_duplicate_vectors(table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
