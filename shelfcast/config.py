@@ -72,7 +72,7 @@ class ModelSettings:
     feature_sampling: float = 0.8
     min_child_weight: int = 3
     seed: int = 42
-    max_bins: int = 256
+    max_bins: int = 64
     holdout_fraction: float = 0.15
     features: tuple[str, ...] = field(default=FEATURES)
 

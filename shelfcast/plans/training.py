@@ -58,10 +58,11 @@ def cached(df: DataFrame):
         kept.unpersist()
 
 
-def train(feats: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> tuple[PipelineModel, DataFrame, DataFrame]:
+def train(feats: DataFrame, settings: ModelSettings = DEFAULT_MODEL,
+          side_by_side: int = 1) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Split identified feature rows, fit on the training part; returns (model, train, holdout)."""
     tr, ho = _split(feats, settings)
-    return mops.fit_model(tr, settings), tr, ho
+    return mops.fit_model(tr, settings, side_by_side=side_by_side), tr, ho
 
 
 def _errors(model: PipelineModel, rows: DataFrame, train_rows: DataFrame) -> Row:
@@ -135,7 +136,7 @@ def score_series(spark: SparkSession, root: str, as_of: dt.date | None = None,
 
 
 def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettings, default_region: str,
-           table: str, document: str) -> DataFrame:
+           table: str, document: str, side_by_side: int = 1) -> DataFrame:
     """Train on history up to ``as_of``, write the day's suggestions to ``table`` and publish them as a document.
 
     The day's history feeds the numbering, the lagged and global means, the
@@ -145,7 +146,7 @@ def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettin
     hist = fops.history_up_to(merged, as_of).checkpoint()
     feats = fops.training_features(hist, t.store_regions(), weather(t), t.holidays(), raw_order_days(t))
     with cached(feats) as kept:
-        model, tr, ho = train(kept, settings)
+        model, tr, ho = train(kept, settings, side_by_side)
         mae = _errors(model, ho, tr)["mae"]
     day = as_of.isoformat()
     # A folder for each day: a rerun replaces its day, also by nothing, and leaves the others.
@@ -221,10 +222,12 @@ def backfill_suggestions(spark: SparkSession, root: str, from_date: dt.date | No
         start = dt.date.fromisoformat(start)
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
+    threads = min(FIT_THREADS, len(days))
+
     def one_day(day: dt.date) -> None:
-        _daily(t, known_by(t, day), day, settings, default_region, "suggestion_backfill", "backfill_predictions")
+        _daily(t, known_by(t, day), day, settings, default_region, "suggestion_backfill", "backfill_predictions", threads)
 
-    with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(days))) as pool:
+    with ThreadPoolExecutor(max_workers=threads) as pool:
         list(pool.map(one_day, days))
     return _all_days(t, "suggestion_backfill").where(F.col("as_of").between(F.lit(start), F.lit(end)))
 
@@ -249,6 +252,7 @@ def walk_forward_backtest(spark: SparkSession, root: str, first_month: str = "20
     while m <= _month(last_month):
         months.append(m)
         m = _next_month(m)
+    threads = min(FIT_THREADS, max(1, len(months)))
 
     def one_month(month: dt.date):
         start = F.lit(month).cast("timestamp_ntz")
@@ -258,13 +262,13 @@ def walk_forward_backtest(spark: SparkSession, root: str, first_month: str = "20
         n_test = te.count()
         if n_test == 0:
             return None
-        model = mops.fit_model(tr, settings)
+        model = mops.fit_model(tr, settings, side_by_side=threads)
         row = _errors(model, te, tr)
         n_train = tr.count()
         return (month, n_train, row["n"], row["baseline_mae"], row["mae"])
 
     with cached(training_features(t)) as feats:
-        with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(months)))) as pool:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
             rows = [r for r in pool.map(one_month, months) if r is not None]
     schema = "month date, train_lines bigint, test_lines bigint, baseline_mae double, mae double"
     return write_table(spark.createDataFrame(rows, schema).coalesce(1), t, "walk_forward_backtest")
