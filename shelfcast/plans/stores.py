@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators import stores as ops
 from shelfcast.plans.common import tables, write_table
 from shelfcast.sources import stores as src
 
@@ -20,6 +21,11 @@ def store_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return write_table(dim, t, "store_dimension").select(*cols)
 
 
+def store_zone_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose zone label their surroundings contradict."""
+    return ops.store_zone_consistency(read_store_profiles(spark, root))
+
+
 # Reference SQL (DuckDB) of the store jobs.
 READ_STORE_PROFILES_SQL = """
 SELECT store_id, name, zone, ratios.residential AS residential, ratios.commercial AS commercial,
@@ -36,3 +42,22 @@ SELECT i.store_id, r.region,
   CAST(f.residential + f.commercial + f.industrial + f.school + f.office AS INTEGER) AS ratio_sum
 FROM ids i LEFT JOIN store_regions r ON i.store_id = r.store_id LEFT JOIN flat f ON i.store_id = f.store_id
 """
+
+STORE_ZONE_CONSISTENCY_SQL = """
+WITH flat AS (""" + READ_STORE_PROFILES_SQL + """),
+judged AS (SELECT * FROM flat WHERE zone IS NOT NULL AND total_poi > 0
+           AND residential + commercial + industrial + school + office IS NOT NULL),
+mixes AS (
+  SELECT zone AS other, sum(residential * total_poi) / sum(total_poi) AS a, sum(commercial * total_poi) / sum(total_poi) AS b,
+    sum(industrial * total_poi) / sum(total_poi) AS c, sum(school * total_poi) / sum(total_poi) AS d,
+    sum(office * total_poi) / sum(total_poi) AS e
+  FROM judged GROUP BY zone),
+near AS (
+  SELECT store_id, zone, total_poi, other,
+    abs(residential - a) + abs(commercial - b) + abs(industrial - c) + abs(school - d) + abs(office - e) AS distance
+  FROM judged, mixes),
+least AS (SELECT store_id, min(distance) AS least, min(distance) FILTER (WHERE zone = other) AS own FROM near GROUP BY store_id)
+SELECT store_id, zone, total_poi, min(other) AS nearest_zone, own AS own_distance, arg_min(distance, other) AS nearest_distance
+FROM near JOIN least USING (store_id) WHERE least < own - 0.000001 AND distance <= least + 0.000001
+GROUP BY store_id, zone, total_poi, own
+"""
