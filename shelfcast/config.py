@@ -75,6 +75,8 @@ class ModelSettings:
     max_bins: int = 64
     holdout_fraction: float = 0.15
     features: tuple[str, ...] = field(default=FEATURES)
+    #: Features that are text; their values have no order, and a missing one is a value of its own.
+    categories: tuple[str, ...] = ()
 
     @property
     def spark_step_size(self) -> float:

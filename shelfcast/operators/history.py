@@ -127,3 +127,18 @@ def recent_mean(merged: DataFrame, lines: int = RECENT_LINES) -> DataFrame:
             .withColumn("_r", F.row_number().over(latest))
             .where(F.col("_r") <= lines)
             .groupBy(*SERIES).agg(F.avg("qty").alias("recent_mean")))
+
+
+def next_orders(events: DataFrame, merged: DataFrame) -> DataFrame:
+    """Events (``store_id, sku_id, day, ...``) with ``next_qty``, the quantity of the series' first line after that day.
+
+    Null where no later line exists. Lines are reduced to the first of each day
+    before they meet the events, so a series' window is bounded by the calendar
+    and its events.
+    """
+    first = (series_lines(merged).groupBy(*SERIES, F.to_date("order_date").alias("day"))
+             .agg(F.min_by("qty", F.struct(*_order_key())).alias("_qty")).withColumn("_line", F.lit(1)))
+    both = events.withColumn("_line", F.lit(0)).unionByName(first, allowMissingColumns=True)
+    # From the latest day backwards, with events ahead of their own day's line, the last quantity seen is the next one.
+    later = Window.partitionBy(*SERIES).orderBy(F.desc("day"), "_line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("next_qty", F.last("_qty", ignorenulls=True).over(later)).where("_line = 0").drop("_line", "_qty")

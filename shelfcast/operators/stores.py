@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RATIOS = ("residential", "commercial", "industrial", "school", "office")
+from shelfcast.sources.schemas import RATIO_FIELDS as RATIOS
+
 #: Distances this close count as equal.
 TIE = 1e-6
 

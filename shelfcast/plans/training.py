@@ -26,6 +26,7 @@ from shelfcast.functions.calendar import local_day_bounds
 from shelfcast.functions.rounding import round_exact
 from shelfcast.operators import features as fops
 from shelfcast.operators import model as mops
+from shelfcast.operators.history import next_orders, recent_mean
 from shelfcast.operators.ranking import finalize_predictions, rank_predictions
 from shelfcast.plans.common import (
     merged_history, raw_order_days, resolve_day, reused_history, tables, weather, write_table,
@@ -35,6 +36,8 @@ from shelfcast.plans.reports import run_counts
 from shelfcast.plans.suggestions import publish
 from shelfcast.session import ensure_checkpoint_dir, path_exists
 from shelfcast.sources.orders import PRIMARY_COLUMNS
+from shelfcast.sources.schemas import RATIO_FIELDS
+from shelfcast.sources.stores import flatten_profiles
 from shelfcast.sources.tables import TableSet
 from shelfcast.operators.orders import merge_orders
 
@@ -136,9 +139,11 @@ def score_series(spark: SparkSession, root: str, as_of: dt.date | None = None,
 
 
 def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettings, default_region: str,
-           table: str, document: str, side_by_side: int = 1) -> DataFrame:
+           table: str, document: str, side_by_side: int = 1) -> tuple[DataFrame, float]:
     """Train on history up to ``as_of``, write the day's suggestions to ``table`` and publish them as a document.
 
+    Returns the suggestions and the model's holdout error to two decimals.
+
     The day's history feeds the numbering, the lagged and global means, the
     calendar span and the scoring profiles, so it is checkpointed once.
     """
@@ -151,9 +156,9 @@ def _daily(t: TableSet, merged: DataFrame, as_of: dt.date, settings: ModelSettin
     day = as_of.isoformat()
     # A folder for each day: a rerun replaces its day, also by nothing, and leaves the others.
     ranked = write_table(_suggestions(model, _scoring_matrix(t, hist, as_of, default_region)), t, f"{table}/as_of={day}")
-    publish(ranked, t.holidays(), as_of, round(mae, 2) if mae is not None else 0.0,
-            t.output("published", f"{document}/as_of={day}"))
-    return ranked.select(*SUGGESTION_COLUMNS)
+    mae = round(mae, 2) if mae is not None else 0.0
+    publish(ranked, t.holidays(), as_of, mae, t.output("published", f"{document}/as_of={day}"))
+    return ranked.select(*SUGGESTION_COLUMNS), mae
 
 
 def _all_days(t: TableSet, table: str) -> DataFrame:
@@ -167,9 +172,15 @@ def daily_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | Non
     """The daily run: retrain on history up to ``as_of``, publish ranked suggestions and a run summary."""
     t = tables(spark, root)
     day = resolve_day(t, as_of)
-    ranked = _daily(t, merged_history(t), day, settings, default_region, "suggestions", "predictions")
+    return daily_run(t, day, default_region, settings)[0]
+
+
+def daily_run(t: TableSet, day: dt.date, default_region: str = fops.DEFAULT_SCORING_REGION,
+              settings: ModelSettings = DEFAULT_MODEL) -> tuple[DataFrame, float]:
+    """The daily run over any set of tables: its suggestions and the model's holdout error."""
+    ranked, mae = _daily(t, merged_history(t), day, settings, default_region, "suggestions", "predictions")
     write_table(run_counts(t, day), t, f"run_summary/as_of={day.isoformat()}")
-    return ranked
+    return ranked, mae
 
 
 def score_order_suggestions(spark: SparkSession, root: str, as_of: dt.date | None = None,
@@ -232,6 +243,56 @@ def backfill_suggestions(spark: SparkSession, root: str, from_date: dt.date | No
     return _all_days(t, "suggestion_backfill").where(F.col("as_of").between(F.lit(start), F.lit(end)))
 
 
+def suggestion_accuracy(spark: SparkSession, root: str, as_of: dt.date | None = None,
+                        settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
+    """Per store, how far one past day's suggestions were from what it ordered next.
+
+    The suggestions, and the recent means that they are compared with, come from
+    what was known on ``as_of``, by default 30 days before the last order day.
+    The result replaces that of an earlier run for the same day.
+    """
+    t = tables(spark, root)
+    day = resolve_day(t, as_of) if as_of is not None else resolve_day(t, None) - dt.timedelta(days=30)
+    suggested = backfill_suggestions(spark, root, day, day, settings=settings).select(
+        "store_id", "sku_id", F.col("as_of").alias("day"), "xgb_pred")
+    compared = next_orders(suggested, merged_history(t)).join(recent_mean(known_by(t, day)), ["store_id", "sku_id"], "left")
+    found = compared.groupBy("store_id").agg(
+        F.count("*").alias("suggestions"), F.count("next_qty").alias("ordered"),
+        F.avg(F.abs(F.col("xgb_pred") - F.col("next_qty"))).alias("mae"),
+        F.avg(F.abs(F.col("recent_mean") - F.col("next_qty"))).alias("baseline_mae"))
+    return write_table(found, t, f"suggestion_accuracy/as_of={day.isoformat()}")
+
+
+def zone_feature_trial(spark: SparkSession, root: str, month: str | dt.date | None = None,
+                       settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
+    """Errors on one month's orders of a model with the store's profile among its features, and of one without.
+
+    Both learn from the same earlier rows; the default is the month of the last
+    order day. A store without profile or zone counts as a zone of its own, and
+    missing numbers as -1, below all real ones.
+    """
+    t = tables(spark, root)
+    first = _month(month) if month is not None else resolve_day(t, None).replace(day=1)
+    numbers = (*RATIO_FIELDS, "total_poi")
+    profiles = flatten_profiles(t.store_profiles()).select("store_id", "zone", *numbers)
+    rows = training_features(t).join(profiles, "store_id", "left").fillna(-1, subset=list(numbers))
+    trials = {"base": settings,
+              "profile": replace(settings, features=(*settings.features, "zone", *numbers), categories=("zone",))}
+    with cached(rows) as rows:
+        earlier = rows.where(F.to_date("order_date") < F.lit(first))
+        tested = rows.where((F.to_date("order_date") >= F.lit(first)) & (F.to_date("order_date") < F.lit(_next_month(first))))
+        n_train = earlier.count()
+
+        def trial(name: str) -> tuple:
+            model = mops.fit_model(earlier, trials[name], side_by_side=len(trials))
+            found = _errors(model, tested, earlier)
+            return name, n_train, found["n"], found["baseline_mae"], found["mae"]
+
+        with ThreadPoolExecutor(max_workers=len(trials)) as pool:
+            found = list(pool.map(trial, trials))
+    return spark.createDataFrame(found, "feature_set string, train_lines bigint, test_lines bigint, baseline_mae double, mae double")
+
+
 def _month(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
         return value.replace(day=1)

@@ -20,27 +20,49 @@ SUPPLEMENT_COLUMNS = (
 )
 
 
-def scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with a declared schema.
+#: Quotes inside a quoted field are doubled; such fields may hold commas and line breaks. All white space counts.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    CSV columns are found by the names in the header, in any order. The order's
-    own columns must be there, and text that is no date or number is an error.
-    A file without ids gets one per line, in file order; other columns that it
-    lacks are null.
-    """
-    if fmt != "csv":
-        return spark.read.schema(schema).format(fmt).load(path)
-    rows = spark.read.csv(path, header=True)
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """The text as this type; empty text is null, and text that is no such value is an error."""
+    text = F.when(text != "", text)
+    if isinstance(kind, T.StringType):
+        return text
+    value = text.try_cast(kind)
+    message = F.concat(F.lit(f"not a {kind.simpleString()}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast(kind)).otherwise(value)
+
+
+def _scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # Without a schema of its own, each file's header is compared with the first one's.
+    rows = spark.read.options(**CSV_FORMAT, enforceSchema=False).csv(path)
     first, *_ = schema.fieldNames()
 
     def column(field: T.StructField) -> Column:
         if field.name in rows.columns or field.name in schemas.ORDER_KEY_COLUMNS:
-            return F.expr(f"cast({field.name} as {field.dataType.simpleString()})").alias(field.name)
+            return _typed(F.col(field.name), field.dataType).alias(field.name)
         return (F.monotonically_increasing_id() if field.name == first else F.lit(None).cast(field.dataType)).alias(field.name)
 
     return rows.select(*map(column, schema.fields))
 
 
+def scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` with a declared schema.
+
+    CSV columns are found by the names in the header, in any order. The order's
+    own columns must be there. Empty fields are null, other text stays as it is,
+    and text that is no date or number is an error. Rows without ids get some
+    that rise in line order within a file; other columns that a file lacks are
+    null. One task reads a CSV file, since its fields may hold line breaks: a
+    large export should come in many files.
+    """
+    if fmt == "csv":
+        return _scan_csv(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
 def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """All columns of the primary feed, typed by the declared schema."""
     return scan(spark, path, schemas.ORDER_LINES, fmt)

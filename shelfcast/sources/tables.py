@@ -9,25 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.session import output_path
 from shelfcast.sources import orders, schemas
 
+ORDER_FEEDS = ("order_lines", "order_records")
+
 
 class TableSet:
-    """Typed access to the raw tables kept as ``<root>/<name>.parquet``."""
+    """Typed access to the raw tables kept as ``<root>/<name>.parquet``.
+
+    ``orders`` names another folder for the two order feeds.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, orders: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.orders = orders
 
     @property
     def tag(self) -> str:
-        """Short stable name of this input folder, so outputs of different inputs never mix."""
-        return hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        """Short stable name of these input folders, so outputs of different inputs never mix."""
+        return hashlib.sha1("\n".join(filter(None, (self.root, self.orders))).encode()).hexdigest()[:12]
 
     def output(self, *parts: str) -> str:
         """Path of an output derived from these inputs, under the session's shared folder."""
         return output_path(self.spark, "datasets", self.tag, *parts)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        folder = self.orders if self.orders and name in ORDER_FEEDS else self.root
+        return f"{folder}/{name}.parquet"
 
     def _read(self, name, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_MODEL
+from shelfcast.operators import model as mops
 from shelfcast.plans import features, training, weather
 from shelfcast.plans.common import latest_order_day, merged_history, tables
 
@@ -79,3 +80,48 @@ def test_written_tables_stay_the_same_when_a_job_runs_again(spark, sf_small, job
     count, digest = first.count(), first.select(F.bit_xor(F.xxhash64(*first.columns))).first()[0]
     again = job(spark, sf_small)
     assert (again.count(), again.select(F.bit_xor(F.xxhash64(*again.columns))).first()[0]) == (count, digest)
+
+
+def test_accuracy_compares_with_the_next_order_of_each_series(spark, sf_small, last_day):
+    day = last_day - dt.timedelta(days=60)
+    suggested = training.backfill_suggestions(spark, sf_small, day, day, settings=SHORT).collect()
+    order = lambda r: (r.order_date, r.feed != "primary", r.source_id)
+    series = lambda lines: {k: sorted(v, key=order) for k, v in _by_series(lines).items()}
+    known = series(training.known_by(tables(spark, sf_small), day).collect())
+    later = series(r for r in merged_history(tables(spark, sf_small)).where("order_date is not null").collect() if r.order_date.date() > day)
+    want = {}
+    for s in suggested:
+        own = want.setdefault(s.store_id, [0, [], []])
+        own[0] += 1
+        if after := later.get((s.store_id, s.sku_id)):
+            recent = [r.qty for r in known[s.store_id, s.sku_id][-10:]]
+            own[1].append(abs(s.xgb_pred - after[0].qty))
+            own[2].append(abs(sum(recent) / len(recent) - after[0].qty))
+    mean = lambda values: round(sum(values) / len(values), 9) if values else None
+    found = training.suggestion_accuracy(spark, sf_small, day, SHORT).collect()
+    rounded = lambda x: x if x is None else round(x, 9)
+    assert {(r.store_id, r.suggestions, r.ordered, rounded(r.mae), rounded(r.baseline_mae)) for r in found} == {
+        (store, n, len(a), mean(a), mean(b)) for store, (n, a, b) in want.items()}
+
+
+def _by_series(lines):
+    found = {}
+    for r in lines:
+        if r.store_id is not None and r.sku_id is not None:
+            found.setdefault((r.store_id, r.sku_id), []).append(r)
+    return found
+
+
+def test_profiles_join_the_features_without_losing_lines(spark, sf_small, last_day):
+    base, profile = training.zone_feature_trial(spark, sf_small, settings=SHORT).orderBy("feature_set").collect()
+    backtest = training.walk_forward_backtest(spark, sf_small, last_day.isoformat(), last_day.isoformat(), SHORT).first()
+    assert tuple(base)[1:4] == tuple(profile)[1:4] == (backtest.train_lines, backtest.test_lines, backtest.baseline_mae)
+    assert abs(base.mae - backtest.mae) < 1e-9 and profile.mae != base.mae
+
+
+def test_a_missing_category_is_a_value_of_its_own(spark):
+    rows = spark.createDataFrame([(z, -1.0, q) for z, q in (("a", 1.0), ("b", 5.0), (None, 9.0)) for _ in range(40)], "zone string, n double, qty double")
+    settings = replace(DEFAULT_MODEL, rounds=60, learning_rate=0.3, features=("zone", "n"), categories=("zone",), feature_sampling=1.0)
+    model = mops.fit_model(rows, settings, reuse=False)
+    found = {r.zone: r.prediction for r in mops.score(model, rows).distinct().collect()}
+    assert all(abs(found[z] - q) < 0.5 for z, q in (("a", 1.0), ("b", 5.0), (None, 9.0)))
