@@ -44,22 +44,43 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _holds(bits: Column, key: Column) -> Column:
+    """Whether the bitmap of the key's block has the key's bit set."""
+    position = F.bitmap_bit_position(key)
+    byte = F.conv(F.hex(F.substring(bits, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (position % 8).cast("int")) == 1
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id", limit: int = MARKS_LIMIT) -> DataFrame:
     """Rows whose integer ``key`` occurs in ``ids``, without moving the rows when the ids are dense enough.
 
     The ids become one bitmap of 4 KB for each block of 32,768 ids. Their size
     is counted: up to ``limit`` bytes they go to every executor, so wide rows
     are filtered where they are read; beyond that, a shuffled semi join does it.
+    A null key occurs nowhere.
     """
     marks = cut(ids.where(F.col(key).isNotNull())
                 .groupBy(F.bitmap_bucket_number(key).alias("_id_block"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("_id_bits")))
     if marks.count() * BLOCK_BYTES > limit:
         return rows.join(ids.select(key).distinct(), key, "left_semi")
-    position = F.bitmap_bit_position(rows[key])
-    byte = F.conv(F.hex(F.substring(marks["_id_bits"], (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (position % 8).cast("int")) == 1
-    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(rows[key]) == marks["_id_block"]) & is_set, "left_semi")
+    found = (F.bitmap_bucket_number(rows[key]) == marks["_id_block"]) & _holds(marks["_id_bits"], rows[key])
+    return rows.join(F.broadcast(marks), found, "left_semi")
+
+
+def rows_with_labels(rows: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", limit: int = MARKS_LIMIT) -> DataFrame:
+    """Rows that ``labels`` names, with their ``label`` of 0 or 1, likewise by bitmaps where these are small.
+
+    ``labels`` has every ``key`` once.
+    """
+    position = F.bitmap_bit_position(key)
+    marks = cut(labels.groupBy(F.bitmap_bucket_number(key).alias("_id_block"))
+                .agg(*[F.bitmap_construct_agg(F.when(F.col(label) == n, position)).alias(f"_id_bits_{n}") for n in (0, 1)]))
+    if marks.count() * 2 * BLOCK_BYTES > limit:
+        return rows.join(labels.select(key, label), key)
+    found = F.when(_holds(marks["_id_bits_1"], rows[key]), 1).when(_holds(marks["_id_bits_0"], rows[key]), 0)
+    return (rows.join(F.broadcast(marks), F.bitmap_bucket_number(rows[key]) == marks["_id_block"])
+            .select(*[rows[c] for c in rows.columns], found.alias(label)).where(F.col(label).isNotNull()))
 
 
 def sampled(rows: DataFrame, label: str, limit: int) -> DataFrame:

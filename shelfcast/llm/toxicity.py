@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import grams
-from shelfcast.llm.shared import cut, in_batches, rows_with_ids, sampled
+from shelfcast.llm.shared import in_batches, rows_with_labels, sampled
 
 GRAM_BYTES = 5
 BUCKET_BITS = 20
@@ -91,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     labelled document every text scores 0.5.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = cut(rows_with_ids(docs.select("doc_id", "text"), labels).join(labels, "doc_id").select("doc_id", "toxic", "text"))
+    known = rows_with_labels(docs.select("doc_id", "text"), labels.where("doc_id is not null"), "toxic")
     counts = (in_batches(known).select("toxic", "text").mapInPandas(_document_counts, "bucket int, clean bigint, toxic bigint")
               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}

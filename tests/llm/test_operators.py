@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm import (
     archives, decontamination, exact_dedup, jobs, language_id, line_dedup, near_dedup, packing, perplexity, secret_scan, toxicity,
 )
+from shelfcast.llm import shared
 from shelfcast.llm import words as hashes
 from shelfcast.llm.shared import fresh_folder
 
@@ -376,3 +377,11 @@ def test_empty_tables_give_no_rows(spark):
                   secret_scan.scan(docs, fresh_folder(spark, "test_secrets")), decontamination.leaks(docs, benchmark),
                   toxicity.score(docs, toxicity.train(docs, labels)), perplexity.quality(docs, labels, F.col("doc_id"))):
         assert found.count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_labels_reach_rows_by_bitmaps_and_by_joins(spark, limit):
+    rows = spark.createDataFrame([(i, str(i)) for i in (0, 1, 7, 7, 32768, 1 << 40, -5, None)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(0, 1), (7, 0), (32768, 1), (1 << 40, 0), (-5, 1), (99, 1)], "doc_id bigint, toxic int")
+    found = shared.rows_with_labels(rows, labels, "toxic", limit=limit).select("doc_id", "text", "toxic").collect()
+    assert sorted(map(tuple, found)) == [(-5, "-5", 1), (0, "0", 1), (7, "7", 0), (7, "7", 0), (32768, "32768", 1), (1 << 40, str(1 << 40), 0)]
