@@ -110,14 +110,14 @@ def _fit(texts: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
 def train(docs: DataFrame) -> Model:
     """Fit on ``text`` and ``lang`` of a bounded sample of each language; rows without either are passed over.
 
-    Raises ValueError when no row has both.
+    Without any such row the model knows no language and every text is ``und``.
     """
     known = in_batches(docs).where("lang is not null and text is not null")
     chosen = sampled(known.select("doc_id", "lang"), "lang", SAMPLE_ROWS)
     sample = (rows_with_ids(known.select("doc_id", "lang", "text"), chosen).select("lang", "text")
               .mapInPandas(_examples, "lang string, buckets binary, shares binary").toPandas())
     if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([UNKNOWN], np.zeros((1, 1 << BUCKET_BITS), np.float32), np.zeros(1, np.float32))
     languages = sorted(set(sample["lang"]))
     sample = sample.sort_values(["lang", "buckets"])  # the same model, however tasks ended
     return _fit([np.frombuffer(b, np.int32) for b in sample["buckets"]], [np.frombuffer(s, np.float32) for s in sample["shares"]],
@@ -142,6 +142,6 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     found = in_batches(docs).select("doc_id", "text", letters.alias("letters")).mapInPandas(
         predictions, "doc_id bigint, lang_pred string, score double, letters boolean")
-    score = F.when(F.col("letters"), F.col("score")).otherwise(0.0)
+    score = F.when(F.col("letters") & (F.col("lang_pred") != UNKNOWN), F.col("score")).otherwise(0.0)
     return found.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                         score.alias("score"), (score >= model.least_score).alias("accepted"))

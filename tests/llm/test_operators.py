@@ -385,3 +385,36 @@ def test_labels_reach_rows_by_bitmaps_and_by_joins(spark, limit):
     labels = spark.createDataFrame([(0, 1), (7, 0), (32768, 1), (1 << 40, 0), (-5, 1), (99, 1)], "doc_id bigint, toxic int")
     found = shared.rows_with_labels(rows, labels, "toxic", limit=limit).select("doc_id", "text", "toxic").collect()
     assert sorted(map(tuple, found)) == [(-5, "-5", 1), (0, "0", 1), (7, "7", 0), (7, "7", 0), (32768, "32768", 1), (1 << 40, str(1 << 40), 0)]
+
+
+def test_a_text_of_many_secrets_is_scanned_in_linear_time(spark):
+    # Made-up credentials.
+    text = " ".join(f"é token={i:016d} {'ab12' * 5}" for i in range(20_000))
+    found = secret_scan.scan(frame(spark, [text, "nothing"]), fresh_folder(spark, "test_secrets")).orderBy("doc_id").collect()
+    spans = [(m.start(), m.end()) for m in re.finditer(r"token=\d+|(?<![0-9a-f])[0-9a-f]{16,}", text)]
+    assert {(s["start"], s["stop"]) for s in found[0]["spans"]} >= set(spans) and found[1]["spans"] == []
+
+
+def test_a_second_scan_adds_new_documents_and_new_rules_only(spark, monkeypatch):
+    # Made-up credentials.
+    ledger, rule = fresh_folder(spark, "test_secrets"), secret_scan.Rule("pin", r"pin=(\d+)", 1, 4)
+    texts = ["token=abcdefghijkl0 pin=1234", "nothing", None, "pin=12"]
+    scanned, find = [], secret_scan.find_spans
+
+    def watched(blobs, rules):
+        scanned.append((blobs.count(), [r.kind for _, r in rules]))
+        return find(blobs, rules)
+
+    monkeypatch.setattr(secret_scan, "find_spans", watched)
+    kinds = lambda found: {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found.collect()}
+    assert kinds(secret_scan.scan(frame(spark, texts[:3]), ledger)) == {0: ["assign"], 1: [], 2: []}
+    assert kinds(secret_scan.scan(frame(spark, texts), ledger)) == {0: ["assign"], 1: [], 2: [], 3: []}
+    assert kinds(secret_scan.scan(frame(spark, texts), ledger, (*secret_scan.RULES, rule))) == {0: ["assign", "pin"], 1: [], 2: [], 3: []}
+    assert scanned == [(3, ["assign", "access", "hex"]), (1, ["assign", "access", "hex"]), (4, ["pin"])]
+
+
+def test_languages_of_an_empty_table_and_without_labels(spark):
+    docs = frame(spark, ["some text", None]).withColumn("lang", F.lit(None).cast("string"))
+    model = language_id.train(docs)
+    assert [(r["lang_pred"], r["score"]) for r in language_id.identify(docs, model).collect()] == [("und", 0.0)] * 2
+    assert language_id.identify(docs.limit(0), language_id.train(docs.limit(0))).count() == 0
