@@ -17,6 +17,7 @@ MATCH_KEYS = ("store_id", "sku_id", "order_date")
 MERGED_COLUMNS = ("feed", "source_id", *ORDER_KEY_COLUMNS)
 PRIMARY = "primary"
 SUPPLEMENT = "supplement"
+CLEAN_COLUMNS = ("line_id", "store_id", "sku_id", "sku_name", "unit", "order_date", "order_day", "qty", "loaded_at")
 
 
 def is_positive(qty: Column) -> Column:
@@ -30,6 +31,16 @@ def positive_orders(orders: DataFrame) -> DataFrame:
     return orders.filter((F.col("qty") > 0) & ~F.isnan("qty"))
 
 
+def line_problem() -> Column:
+    """Why a line can't enter the clean order table; null where it can."""
+    qty = F.col("qty")
+    return (F.when(qty.isNull() | F.isnan(qty), "qty_missing")
+            .when(qty <= 0, "qty_not_positive")
+            .when(F.col("store_id").isNull(), "store_missing")
+            .when(F.col("sku_id").isNull(), "sku_missing")
+            .when(F.col("order_date").isNull(), "order_date_missing"))
+
+
 def _null_safe_match(left: DataFrame, right: DataFrame, keys) -> Column:
     cond = None
     for k in keys:

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import local_day_bounds, local_midnight
 from shelfcast.functions.calendar import normalize_dates as add_iso_day
 from shelfcast.operators import orders as ops
+from shelfcast.operators.orders import CLEAN_COLUMNS, line_problem
 from shelfcast.plans.common import MERGED_HISTORY_CTE, latest_order_day, merged_history, tables, write_table
 from shelfcast.sources import orders as src
 from shelfcast.sources.schemas import ORDER_KEY_COLUMNS
 
-CLEAN_COLUMNS = ("line_id", "store_id", "sku_id", "sku_name", "unit", "order_date", "order_day",
-                 "qty", "loaded_at")
-
 
 def read_orders(spark: SparkSession, root: str) -> DataFrame:
     """The primary feed as delivered, typed by name."""
@@ -52,25 +50,15 @@ def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     return add_iso_day(merged).select("feed", "source_id", "order_day", "day_text")
 
 
-def order_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of each feed by reason, written as the run's quality report."""
+def order_quality_report(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Row counts of each feed by reason, written as the quality report of ``run``, by default named for the time.
+
+    Reports of other runs stay; one that is repeated under its name is replaced.
+    """
     t = tables(spark, root)
+    run = run or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     report = ops.order_quality_report(t.order_lines(), t.order_records())
-    return write_table(report.coalesce(1), t, "order_quality_report").select("feed", "reason", "rows", "qty")
-
-
-def _valid_line(df: DataFrame) -> F.Column:
-    return (ops.is_positive(F.col("qty")) & F.col("store_id").isNotNull() & F.col("sku_id").isNotNull()
-            & F.col("order_date").isNotNull())
-
-
-def _line_problem() -> F.Column:
-    qty = F.col("qty")
-    return (F.when(qty.isNull() | F.isnan(qty), "qty_missing")
-            .when(qty <= 0, "qty_not_positive")
-            .when(F.col("store_id").isNull(), "store_missing")
-            .when(F.col("sku_id").isNull(), "sku_missing")
-            .when(F.col("order_date").isNull(), "order_date_missing"))
+    return write_table(report.coalesce(1), t, f"order_quality_report/run={run}").select("feed", "reason", "rows", "qty")
 
 
 def clean_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +68,7 @@ def clean_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     the id keeps the row; it aggregates map-side before its shuffle.
     """
     once = lines.dropDuplicates(["line_id"])
-    tagged = once.withColumn("problem", _line_problem())
+    tagged = once.withColumn("problem", line_problem())
     clean = (tagged.where(F.col("problem").isNull())
              .withColumn("order_day", F.to_date("order_date")).select(*CLEAN_COLUMNS))
     quarantine = tagged.where(F.col("problem").isNotNull())

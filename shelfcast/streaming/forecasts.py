@@ -1,8 +1,8 @@
 """Latest forecast per region and target day, maintained from a stream of responses.
 
-Each micro-batch decodes its responses and updates, per (region,
+Each micro-batch decodes its responses and leaves, per (region,
 forecast_date), the forecast with the latest ``fetched_at`` (ties to the
-greater body text). Choosing the maximum is order-independent and idempotent,
+greater body text); readers choose among the batches likewise. Choosing the maximum is order-independent and idempotent,
 so replays, restarts and late or repeated fetches all converge on the same table.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.schemas import WEATHER_FORECASTS
 from shelfcast.sources.weather import decode_forecast
-from shelfcast.streaming.bucketed import BucketedTable
+from shelfcast.streaming.batches import store_batches
 
 MEASURES = ("temp_max", "temp_min", "rain_mm", "rain_prob", "weather_code")
 KEYS = ("region", "forecast_date")
@@ -31,26 +31,11 @@ def _positions(responses: DataFrame) -> DataFrame:
     return latest_positions(rows.select(*KEYS, "fetched_at", "body", F.col("day_index").cast("int").alias("lead_days"), *MEASURES))
 
 
-def _table(spark: SparkSession, table: str) -> BucketedTable:
-    nothing = _positions(spark.createDataFrame([], WEATHER_FORECASTS))
-    schema = ", ".join(f"{name} {kind}" for name, kind in nothing.dtypes)
-    return BucketedTable(spark, table, schema, KEYS)
-
-
-def maintain_latest_forecasts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                              files_per_batch: int | None = 1) -> None:
+def maintain_latest_forecasts(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
     """Bring the table up to date with newly landed forecast files."""
-    reader = spark.readStream.schema(WEATHER_FORECASTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _table(batch.sparkSession, table).apply(str(batch_id), _positions(batch), latest_positions)
-
-    (reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    store_batches(spark.readStream.schema(WEATHER_FORECASTS).parquet(source), _positions, table, checkpoint)
 
 
 def read_latest_forecasts(spark: SparkSession, table: str) -> DataFrame:
     """Current table: one row per (region, forecast_date) from its latest fetch."""
-    return _table(spark, table).read().select(*KEYS, "fetched_at", "lead_days", *MEASURES)
+    return latest_positions(spark.read.parquet(table).drop("batch")).select(*KEYS, "fetched_at", "lead_days", *MEASURES)

@@ -1,19 +1,9 @@
-"""Incremental order history and series profiles over batches of both feeds.
+"""Order history and series profiles kept up to date while files of both feeds land.
 
-Batches of primary lines and supplementary records arrive in any order and
-may be replayed. Each maintained table always equals the full recompute
-over everything received:
-
-* ``OrderHistoryStore`` keeps the merged history. Lines and records that can
-  block each other share a bucket, so a later primary batch removes the
-  records that it blocks.
-* ``SeriesProfileStore`` keeps the profile of every series and, to renew it,
-  mergeable partial aggregates per (store, product, order time, feed): line
-  count, quantity sum and the earliest known name and unit with their
-  series-order key. A profile sums the partials of a series, skipping
-  supplementary partials whose order time a primary partial has, which is
-  exactly the blocking rule restricted to one series. The partials are bounded
-  by distinct order times, not by lines.
+Each batch leaves what later steps need of it; the tables are then built from
+all batches by the same rules as from whole feeds. So they always equal a full
+recompute, whatever the order in which files land: a primary line that comes
+late still removes the supplementary record that it blocks.
 """
 
 from __future__ import annotations
@@ -21,96 +11,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.history import SERIES
+from shelfcast.operators.history import SERIES, series_lines
 from shelfcast.operators.orders import (
-    MATCH_KEYS, MERGED_COLUMNS, PRIMARY, SUPPLEMENT, feed_rank, positive_orders, tag_primary, tag_supplement,
-    unseen_orders,
+    MATCH_KEYS, MERGED_COLUMNS, PRIMARY, SUPPLEMENT, feed_rank, positive_orders, tag_primary, tag_supplement, unseen_orders,
 )
-from shelfcast.sources.orders import PRIMARY_COLUMNS
-from shelfcast.streaming.bucketed import BucketedTable
-
-HISTORY_SCHEMA = ("feed string, source_id bigint, store_id string, sku_id string, sku_name string, "
-                  "unit string, order_date timestamp_ntz, qty double")
-PARTIALS_SCHEMA = ("store_id string, sku_id string, order_date timestamp_ntz, feed string, n bigint, "
-                   "qty_sum double, first_name struct<order_date: timestamp_ntz, rank: int, source_id: bigint, "
-                   "value: string>, first_unit struct<order_date: timestamp_ntz, rank: int, source_id: bigint, "
-                   "value: string>")
-PROFILE_SCHEMA = "store_id string, sku_id string, sku_name string, unit string, mean_qty double, n_lines bigint"
-
-
-def _tagged_batch(lines: DataFrame | None, records: DataFrame | None) -> DataFrame:
-    parts = []
-    if lines is not None:
-        parts.append(tag_primary(positive_orders(lines.select(*PRIMARY_COLUMNS))))
-    if records is not None:
-        parts.append(tag_supplement(positive_orders(records)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*MERGED_COLUMNS)
-
-
-class OrderHistoryStore:
-    """The merged history, with every row once per (feed, source id)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = BucketedTable(spark, root, HISTORY_SCHEMA, MATCH_KEYS)
-
-    def apply(self, label: str, lines: DataFrame | None = None, records: DataFrame | None = None) -> None:
-        def merge(rows: DataFrame) -> DataFrame:
-            # Re-delivered ids are identical rows: keep one per (feed, id).
-            rows = rows.dropDuplicates(["feed", "source_id"])
-            prim = rows.where(F.col("feed") == PRIMARY)
-            return prim.unionByName(unseen_orders(rows.where(F.col("feed") == SUPPLEMENT), prim))
-
-        self.table.apply(label, _tagged_batch(lines, records), merge)
-
-    def history(self) -> DataFrame:
-        return self.table.read().select(*MERGED_COLUMNS)
-
-
-def _first(col: str) -> F.Column:
-    key = F.struct(F.col("order_date"), feed_rank(F.col("feed")).alias("rank"),
-                   F.col("source_id"), F.col(col).alias("value"))
-    return F.min(F.when(F.col(col).isNotNull(), key))
-
-
-class SeriesProfileStore:
-    """Per-series profiles, renewed from mergeable partials where a batch touches them."""
-
-    KEYS = ("store_id", "sku_id", "order_date", "feed")
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.parts = BucketedTable(spark, f"{root}/partials", PARTIALS_SCHEMA, SERIES)
-        self.profiles = BucketedTable(spark, f"{root}/profiles", PROFILE_SCHEMA, SERIES)
-
-    @classmethod
-    def partials(cls, rows: DataFrame) -> DataFrame:
-        lines = rows.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull()
-                           & F.col("order_date").isNotNull())
-        return lines.groupBy(*cls.KEYS).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("qty").alias("qty_sum"),
-            _first("sku_name").alias("first_name"), _first("unit").alias("first_unit"))
-
-    def apply(self, label: str, lines: DataFrame | None = None, records: DataFrame | None = None) -> None:
-        def merge(rows: DataFrame) -> DataFrame:
-            return (rows.groupBy(*self.KEYS)
-                    .agg(F.sum("n").alias("n"), F.sum("qty_sum").alias("qty_sum"),
-                         F.min("first_name").alias("first_name"), F.min("first_unit").alias("first_unit")))
-
-        touched = self.parts.apply(label, self.partials(_tagged_batch(lines, records)), merge)
-        self.profiles.put(label, self._profiles(self.parts.read(touched)), touched)
-
-    def profile(self) -> DataFrame:
-        return self.profiles.read()
-
-    @staticmethod
-    def _profiles(parts: DataFrame) -> DataFrame:
-        blocked_keys = parts.where(F.col("feed") == PRIMARY).select(*MATCH_KEYS).distinct()
-        sup = parts.where(F.col("feed") == SUPPLEMENT).join(blocked_keys, list(MATCH_KEYS), "left_anti")
-        live = parts.where(F.col("feed") == PRIMARY).unionByName(sup)
-        return (live.groupBy("store_id", "sku_id")
-                .agg(F.min("first_name").getField("value").alias("sku_name"),
-                     F.min("first_unit").getField("value").alias("unit"),
-                     (F.sum("qty_sum") / F.sum("n")).alias("mean_qty"),
-                     F.sum("n").alias("n_lines")))
+from shelfcast.sources.schemas import ORDER_LINES, ORDER_RECORDS
+from shelfcast.streaming.batches import store_batches
+
+
+def _receive(spark: SparkSession, lines: str, records: str, folder: str, prepare) -> DataFrame:
+    """What ``prepare`` leaves of every positive row that has landed in either folder so far."""
+    feeds = {PRIMARY: (lines, ORDER_LINES, tag_primary), SUPPLEMENT: (records, ORDER_RECORDS, tag_supplement)}
+    for feed, (source, schema, tag) in feeds.items():
+        store_batches(spark.readStream.schema(schema).parquet(source), lambda rows, tag=tag: prepare(tag(positive_orders(rows))),
+                      f"{folder}/received/{feed}", f"{folder}/progress/{feed}")
+    received = [spark.read.parquet(f"{folder}/received/{feed}").drop("batch") for feed in feeds]
+    return received[0].unionByName(received[1])
+
+
+def update_order_history(spark: SparkSession, lines: str, records: str, folder: str) -> DataFrame:
+    """Take in newly landed files and renew the merged history, which has every row once per feed and id."""
+    rows = _receive(spark, lines, records, folder, lambda batch: batch).dropDuplicates(["feed", "source_id"])
+    primary = rows.where(F.col("feed") == PRIMARY)
+    merged = primary.unionByName(unseen_orders(rows.where(F.col("feed") == SUPPLEMENT), primary)).select(*MERGED_COLUMNS)
+    merged.write.mode("overwrite").parquet(f"{folder}/history")
+    return spark.read.parquet(f"{folder}/history")
+
+
+def _earliest(column: str) -> F.Column:
+    order = F.struct("order_date", feed_rank(F.col("feed")).alias("rank"), "source_id", F.col(column).alias("value"))
+    return F.min(F.when(F.col(column).isNotNull(), order))
+
+
+def _by_order_time(lines: DataFrame) -> DataFrame:
+    """Lines added up by feed, series and order time, which is as fine as the feeds are compared."""
+    return series_lines(lines).groupBy("feed", *MATCH_KEYS).agg(
+        F.count("*").alias("n"), F.sum("qty").alias("total"), _earliest("sku_name").alias("name"), _earliest("unit").alias("unit"))
+
+
+def update_series_profiles(spark: SparkSession, lines: str, records: str, folder: str) -> DataFrame:
+    """Take in newly landed files and renew the profile of every series: first name and unit, mean quantity and lines."""
+    parts = _receive(spark, lines, records, folder, _by_order_time)
+    ordered = parts.where(F.col("feed") == PRIMARY)
+    unseen = parts.where(F.col("feed") == SUPPLEMENT).join(ordered.select(*MATCH_KEYS), list(MATCH_KEYS), "left_anti")
+    profiles = ordered.unionByName(unseen).groupBy(*SERIES).agg(
+        F.min("name")["value"].alias("sku_name"), F.min("unit")["value"].alias("unit"),
+        (F.sum("total") / F.sum("n")).alias("mean_qty"), F.sum("n").alias("n_lines"))
+    profiles.write.mode("overwrite").parquet(f"{folder}/profiles")
+    return spark.read.parquet(f"{folder}/profiles")

@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.operators.orders import CLEAN_COLUMNS, line_problem
 from shelfcast.sources.schemas import ORDER_LINES
-from shelfcast.streaming.bucketed import BucketedTable
+from shelfcast.streaming.batches import write_batch
 
-CLEAN_COLUMNS = ("line_id", "store_id", "sku_id", "sku_name", "unit", "order_date", "order_day",
-                 "qty", "loaded_at")
 #: Load month of lines without a load time.
 NO_MONTH = "1970-01-01"
 LEDGER_SCHEMA = "line_id bigint, load_month date, batch_id bigint"
-TOTALS_SCHEMA = "store_id string, order_day date, lines bigint, total_qty double"
 
 
 def order_line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,15 +35,6 @@ def order_line_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def line_problem() -> F.Column:
-    qty = F.col("qty")
-    return (F.when(qty.isNull() | F.isnan(qty), "qty_missing")
-            .when(qty <= 0, "qty_not_positive")
-            .when(F.col("store_id").isNull(), "store_missing")
-            .when(F.col("sku_id").isNull(), "sku_missing")
-            .when(F.col("order_date").isNull(), "order_date_missing"))
-
-
 def _for_new_lines(spark: SparkSession, source: str, progress: str, files_per_batch: int | None,
                    write: Callable[[DataFrame, int], None]) -> None:
     """Call ``write`` with the lines of each batch of landed files that no earlier batch held, and its number.
@@ -97,24 +86,18 @@ def read_clean_lines(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*CLEAN_COLUMNS)
 
 
-def _totals_table(spark: SparkSession, table: str) -> BucketedTable:
-    return BucketedTable(spark, table, TOTALS_SCHEMA, ("store_id", "order_day"))
-
-
 def maintain_store_day_totals(spark: SparkSession, source: str, table: str, progress: str,
                               files_per_batch: int | None = None) -> None:
-    """Keep per-(store, order day) line counts and quantity totals current as lines land."""
-    def add(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("store_id", "order_day").agg(F.sum("lines").alias("lines"), F.sum("total_qty").alias("total_qty"))
-
+    """Add the line counts and quantity totals of newly landed lines, per store and order day, to ``table``."""
     def write(new: DataFrame, batch_id: int) -> None:
         totals = (new.where(line_problem().isNull()).groupBy("store_id", F.to_date("order_date").alias("order_day"))
                   .agg(F.count("*").alias("lines"), F.sum("qty").alias("total_qty")))
-        _totals_table(new.sparkSession, table).apply(str(batch_id), totals, add)
+        write_batch(totals, table, batch_id)
 
     _for_new_lines(spark, source, progress, files_per_batch, write)
 
 
 def read_store_day_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current totals of every store-day."""
-    return _totals_table(spark, table).read()
+    return (spark.read.parquet(table).groupBy("store_id", "order_day")
+            .agg(F.sum("lines").alias("lines"), F.sum("total_qty").alias("total_qty")))
