@@ -111,7 +111,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             yield pd.DataFrame({"toxic": batch["toxic"],
                                 "features": [places[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]})
 
-    sample = (sampled(known, "toxic", SAMPLE_ROWS).select("doc_id", "toxic", "text")
+    chosen = sampled(known.select("doc_id", "toxic"), "toxic", SAMPLE_ROWS).distinct()
+    sample = (rows_with_labels(docs.select("doc_id", "text"), chosen, "toxic")
               .mapInPandas(features, "toxic int, features binary").toPandas())
     if sample.empty:
         return Model(weights, 0.0)
