@@ -11,6 +11,7 @@ from shelfcast.operators import weather as ops
 from shelfcast.operators.features import history_up_to
 from shelfcast.operators.history import series_lines
 from shelfcast.plans.common import MERGED_HISTORY_CTE, merged_history, resolve_day, tables, weather, write_table
+from shelfcast.session import path_exists
 from shelfcast.sources import weather as src
 from shelfcast.sources.sinks import write_weather_snapshot as write_snapshot_doc
 
@@ -39,18 +40,16 @@ def weather_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
 def forecast_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append newly landed responses' decoded days; a rerun adds only responses not yet stored.
 
-    Responses are identified by (region, fetched_at); unparseable ones are
-    recorded in their own table.
+    Responses are identified by region, fetch time and the digest of their body;
+    unparseable ones are recorded in their own table.
     """
     t = tables(spark, root)
-    path = t.output("tables", "forecast_days")
-    decoded = src.decode_forecast(t.weather_forecasts())
-    try:
-        stored = spark.read.parquet(path).select("region", "fetched_at").distinct()
-        decoded = decoded.join(stored, ["region", "fetched_at"], "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    path = t.output("tables", "forecast_responses")
+    key = ["region", "fetched_at", "body_digest"]
+    decoded = (src.decode_forecast(t.weather_forecasts(), carry=("body",))
+               .withColumn("body_digest", F.sha2("body", 256)).drop("body"))
+    if path_exists(spark, path):
+        decoded = decoded.join(spark.read.parquet(path).select(*key).distinct(), key, "left_anti")
     decoded.write.mode("append").parquet(path)
     write_table(src.forecast_parse_failures(t.weather_forecasts()), t, "forecast_parse_failures")
     cols = ["region", "fetched_at", "day_index", "forecast_date", "temp_max", "temp_min", "rain_mm",

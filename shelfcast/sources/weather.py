@@ -35,7 +35,14 @@ FORECAST_SIZES = {
 
 
 def _daily(body: Column, schema: T.StructType) -> Column:
-    return F.from_json(body, schema).getField("daily")
+    """The ``daily`` object of a body that is one JSON object and nothing else."""
+    # Spark stops reading where an object ends. Inside another one, text after the
+    # body is either an error or hides the last field.
+    whole = F.from_json(F.concat(F.lit('{"bodies":['), body, F.lit('],"end":1}')),
+                        T.StructType([T.StructField("bodies", T.ArrayType(schema)), T.StructField("end", T.IntegerType())]),
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    alone = (F.size(whole["bodies"]) == 1) & (whole["end"] == 1)
+    return F.when(alone, whole["bodies"][0]["daily"])
 
 
 def archive_status(archive: DataFrame) -> DataFrame:
