@@ -12,6 +12,8 @@ from shelfcast.session import ensure_checkpoint_dir, output_path
 #: Largest id bitmap, in bytes, that is sent to every executor.
 MARKS_LIMIT = 64 << 20
 BLOCK_BYTES = 4096
+#: So many different labels, with a number each, are sent to every executor.
+FEW_LABELS = 10_000
 BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 1000
 
@@ -85,6 +87,7 @@ def rows_with_labels(rows: DataFrame, labels: DataFrame, label: str, key: str =
 
 def sampled(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """About ``limit`` rows of every value of ``label``, or all where there are fewer; the same rows each time."""
-    shares = rows.groupBy(label).count().select(F.col(label).alias("_label"), (F.lit(float(limit)) / F.col("count")).alias("_share"))
+    shares = cut(rows.groupBy(label).count().select(F.col(label).alias("_label"), (F.lit(float(limit)) / F.col("count")).alias("_share")))
+    few = F.broadcast(shares) if shares.count() <= FEW_LABELS else shares
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    return rows.join(shares, rows[label] == shares["_label"]).where(place < F.col("_share")).drop("_label", "_share")
+    return rows.join(few, rows[label] == few["_label"]).where(place < F.col("_share")).drop("_label", "_share")

@@ -109,11 +109,11 @@ def test_exact_copies_across_runs(spark):
     assert {(r["doc_id"], r["keep_id"], r["group_size"]) for r in found} == {(0, 2, 2), (1, 1, 1), (2, 2, 2)}
 
 
-def kneser_ney(trusted, order=4):
-    """Probability of a character after others, as the textbook has it."""
+def kneser_ney(trusted, order, unknown):
+    """Probability of a unit after others, as the textbook has it; texts are tuples of units."""
     counts = {order: Counter()}
     for t in trusted:
-        padded = "\0" * (order - 1) + t
+        padded = (None,) * (order - 1) + t
         counts[order].update(padded[i - order + 1 : i + 1] for i in range(order - 1, len(padded)))
     for k in range(order - 1, 0, -1):
         counts[k] = Counter(g[1:] for g in counts[k + 1])
@@ -129,7 +129,7 @@ def kneser_ney(trusted, order=4):
     def chance(gram):
         k = len(gram)
         if not k:
-            return 2.0**-16
+            return unknown
         own, less = contexts[k].get(gram[:-1]), chance(gram[1:])
         if not own:
             return less
@@ -137,67 +137,30 @@ def kneser_ney(trusted, order=4):
         n = counts[k][gram]
         return (n - taken(n) + sum(map(taken, own)) * less) / sum(own)
 
-    return chance
+    def perplexity(text):
+        padded = (None,) * (order - 1) + text
+        return math.exp(-sum(math.log(chance(padded[i - order + 1 : i + 1])) for i in range(order - 1, len(padded))) / len(text))
+
+    return perplexity
 
 
 def test_perplexity_equals_the_textbook_model(spark):
     trusted = [prose(i, 200) for i in range(5)]
     texts = [t for t in ODD if t is None or "\U0001f600" not in t] + trusted + ["ZZZ!!"]
-    docs = frame(spark, texts)
-    found = perplexity.perplexities(docs, frame(spark, trusted), F.col("doc_id") % 3).collect()
-    chance = kneser_ney(trusted)
+    found = perplexity.perplexities(frame(spark, texts), frame(spark, trusted), F.col("doc_id") % 3).collect()
+    spelling = kneser_ney(map(tuple, trusted), 4, 2.0**-16)
+    wording = kneser_ney([tuple(t.split()) for t in trusted], 3, 2.0**-21)
     assert len(found) == len(texts)
     for r in found:
-        t = texts[r["doc_id"]]
-        if not t:
-            assert r["perplexity"] is None
-            continue
-        padded = "\0\0\0" + t
-        cost = -sum(math.log(chance(padded[i - 3 : i + 1])) for i in range(3, len(padded))) / len(t)
-        assert r["perplexity"] == pytest.approx(math.exp(cost))
-
-
-def witten_bell(trusted, words):
-    """Perplexity of words by trigram counts, as the textbook has it."""
-    counts, followers = Counter(), defaultdict(set)
-    for t in trusted:
-        for i in range(len(t)):
-            for k in range(min(3, i + 1)):
-                counts[tuple(t[i - k : i])] += 1
-                counts["after", tuple(t[i - k : i]), t[i]] += 1
-                followers[tuple(t[i - k : i])].add(t[i])
-    cost = 0
-    for i, word in enumerate(words):
-        chance = 1 / (len(followers[()]) + 1)
-        for k in range(min(3, i + 1)):
-            context = tuple(words[i - k : i])
-            if counts[context]:
-                kinds = len(followers[context]) + (k == 0)  # one more for all unknown words
-                chance = (counts["after", context, word] + kinds * chance) / (counts[context] + kinds)
-        cost -= math.log(chance)
-    return math.exp(cost / len(words))
-
-
-def test_word_perplexity_learns_from_word_sequences_of_other_texts(spark):
-    trusted = [prose(i, 200, 50) for i in range(5)]
-    shuffled = " ".join(random.Random(1).sample(trusted[0].split(), 200))
-    texts = trusted + [shuffled, "w1 w1 w1 w1", "w2 unknown", "one", None, " "]
-    split = lambda t: [*t.split(), "</s>"]
-    for r in perplexity.perplexities(frame(spark, texts), frame(spark, trusted), F.col("doc_id") % 3).collect():
-        i, text = r["doc_id"], texts[r["doc_id"]]
-        if not (text or "").strip():
-            assert r["word_perplexity"] is None
-            continue
-        assert r["word_perplexity"] == pytest.approx(witten_bell(map(split, trusted), split(text)))
-        if i < len(trusted):
-            others = [split(t) for t in trusted[:i] + trusted[i + 1 :]]
-            assert r["word_perplexity_of_others"] == pytest.approx(witten_bell(others, split(text)))
+        t = texts[r["doc_id"]] or ""
+        assert r["perplexity"] == (pytest.approx(spelling(tuple(t))) if t else None)
+        assert r["word_perplexity"] == (pytest.approx(wording(tuple(t.lower().split()))) if t.strip() else None)
 
 
 def test_low_quality_is_dropped_and_quality_stays(spark, sf_mid):
     found = jobs.perplexity_filter(spark, sf_mid).join(jobs.table(spark, sf_mid, "labels"), "doc_id")
     shares = {r["quality"]: r["kept"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert shares[1] >= 0.98 and shares[0] <= 0.7
+    assert shares[1] >= 0.98 and shares[0] <= 0.1
 
 
 def test_archives_return_every_page(spark):
