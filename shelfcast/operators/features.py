@@ -18,9 +18,10 @@ from shelfcast.config import DEFAULT_SCORING_REGION, FEATURES, SCORING_KEYWORDS,
 from shelfcast.functions.calendar import calendar_columns, season_columns
 from shelfcast.functions.keywords import keyword_columns
 from shelfcast.operators import history
+from shelfcast.operators.known import known_history, known_spans
 from shelfcast.operators.holidays import HOLIDAY_FEATURES, holiday_calendar, holiday_features
 from shelfcast.operators.weather import (
-    assign_region, forecast_summary, impute_weather, join_forecast, join_weather,
+    assign_region, daily_expectations, forecast_summary, impute_weather, join_forecast, join_weather,
 )
 
 CALENDAR_FEATURES = ("month", "quarter", "day_of_week", "is_month_end", "is_summer", "is_winter",
@@ -121,3 +122,25 @@ def scoring_matrix(merged: DataFrame, store_regions: DataFrame, forecasts: DataF
         "hist_avg_180d": F.coalesce(F.col("mean_qty"), gmean),
     })
     return rows.select("store_id", "sku_id", *FEATURES, "sku_name", "unit")
+
+
+def as_known_features(merged: DataFrame, lines: DataFrame, records: DataFrame, store_regions: DataFrame, forecasts: DataFrame,
+                      regions: DataFrame, holidays: DataFrame, default_region: str = DEFAULT_SCORING_REGION) -> DataFrame:
+    """Merged series lines with the features that the daily run had for them on the morning of their order day.
+
+    ``lines`` and ``records`` are the feeds with their arrival times. These are
+    the features of ``scoring_matrix``, of every day at once. A line whose
+    series that day's run did not know is left out.
+    """
+    rows = (history.series_lines(merged).withColumn("day", F.to_date("order_date"))
+            .select("feed", "source_id", *history.SERIES, "day", "qty"))
+    asked = rows.select(*history.SERIES, F.unix_date("day").alias("day")).distinct()
+    known = known_history(asked, known_spans(lines, records)).withColumn("day", F.date_from_unix_date("day"))
+    region = F.coalesce("region", F.lit(default_region))
+    series = assign_region(known, store_regions).withColumn("region", region)
+    series = impute_weather(join_weather(series, daily_expectations(forecasts, regions), "day"))
+    series = order_calendar_features(series, holidays, asked.select(F.date_from_unix_date("day").alias("day")))
+    series = series.withColumns({**keyword_columns(F.col("known_name"), SCORING_KEYWORDS),
+                                 "hist_avg_90d": F.col("recent_mean"), "hist_avg_180d": F.col("mean_qty")})
+    return (rows.join(series.select(*history.SERIES, "day", *FEATURES), [*history.SERIES, "day"])
+            .select("feed", "source_id", *history.SERIES, *FEATURES, "qty"))

@@ -81,16 +81,7 @@ def forecast_summary(forecasts: DataFrame, regions: DataFrame, as_of: dt.date,
     response for the day, it does not parse, a measure array is missing or
     empty, or any measure has a NULL among its first ``days`` entries.
     """
-    latest = parse_forecast(forecasts_for_day(forecasts, as_of))
-    d = F.col("_d")
-    arrays = {"temp_max": d.getField("temperature_2m_max"), "temp_min": d.getField("temperature_2m_min"),
-              "rain_mm": d.getField("precipitation_sum")}
-    ok = d.isNotNull()
-    for arr in arrays.values():
-        ok = ok & arr.isNotNull() & (F.size(arr) > 0) & F.forall(F.slice(arr, 1, days), lambda x: x.isNotNull())
-    summary = latest.select("region", F.coalesce(ok, F.lit(False)).alias("_ok"),
-                            *[_head_mean(a, days).alias(f"_{k}") for k, a in arrays.items()])
-    joined = regions.select("region").join(summary, "region", "left")
+    joined = regions.select("region").join(_first_days(forecasts_for_day(forecasts, as_of), days), "region", "left")
     good = F.coalesce(F.col("_ok"), F.lit(False))
     return joined.select(
         "region",
@@ -99,6 +90,27 @@ def forecast_summary(forecasts: DataFrame, regions: DataFrame, as_of: dt.date,
     )
 
 
+def daily_expectations(forecasts: DataFrame, regions: DataFrame, days: int = SUMMARY_DAYS) -> DataFrame:
+    """``region, date`` and the weather of ``forecast_summary`` for every date that has a usable response."""
+    response = F.struct("fetched_at", "body")
+    latest = (forecasts.groupBy("region", local_day("fetched_at").alias("date")).agg(F.max(response).alias("_f"))
+              .select("region", "date", "_f.body").join(regions.select("region"), "region", "left_semi"))
+    return _first_days(latest, days, "date").where("_ok").select("region", "date", *[F.col(f"_{k}").alias(k) for k in WEATHER])
+
+
+def _first_days(latest: DataFrame, days: int, *keys: str) -> DataFrame:
+    """For each response the means of its first ``days`` days, and whether it has them all."""
+    latest = parse_forecast(latest)
+    d = F.col("_d")
+    arrays = {"temp_max": d.getField("temperature_2m_max"), "temp_min": d.getField("temperature_2m_min"),
+              "rain_mm": d.getField("precipitation_sum")}
+    ok = d.isNotNull()
+    for arr in arrays.values():
+        ok = ok & arr.isNotNull() & (F.size(arr) > 0) & F.forall(F.slice(arr, 1, days), lambda x: x.isNotNull())
+    return latest.select("region", *keys, F.coalesce(ok, F.lit(False)).alias("_ok"),
+                         *[_head_mean(a, days).alias(f"_{k}") for k, a in arrays.items()])
+
+
 def join_forecast(series: DataFrame, store_regions: DataFrame, summary: DataFrame,
                   default_region: str = DEFAULT_SCORING_REGION,
                   defaults: dict[str, float] = DEFAULTS) -> DataFrame:

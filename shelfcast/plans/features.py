@@ -57,6 +57,14 @@ def training_features_build(spark: SparkSession, root: str) -> DataFrame:
     return write_table(feats, t, "training_features", partition_by=("order_month",)).select(*cols)
 
 
+def as_known_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write training rows that know no more than the daily run did on the morning of each order; return them read back."""
+    t = tables(spark, root)
+    rows = ops.as_known_features(reused_history(t), t.order_lines(), t.order_records(), t.store_regions(), t.weather_forecasts(),
+                                 t.region_coords(), t.holidays())
+    return write_table(rows, t, "as_known_training_rows")
+
+
 def scoring_matrix(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     t = tables(spark, root)
     day = resolve_day(t, as_of)
@@ -201,3 +209,46 @@ FROM prof p JOIN recent t ON p.store_id = t.store_id AND p.sku_id = t.sku_id
 LEFT JOIN store_regions r ON p.store_id = r.store_id
 LEFT JOIN summary y ON y.region = coalesce(r.region, 'river_delta'), calx c
 """
+
+AS_KNOWN_TRAINING_ROWS_SQL = f"""
+WITH {MERGED_HISTORY_CTE}, {HOLIDAY_CTE},
+own AS (SELECT *, CAST(order_date AS DATE) AS day FROM merged
+        WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND order_date IS NOT NULL),
+-- The run of a day starts at 06:00 in UTC+8, two hours before the day begins in UTC.
+asked AS (SELECT DISTINCT store_id, sku_id, day, epoch_us(CAST(day AS TIMESTAMP)) - 7200000000 AS start FROM own),
+seen AS (SELECT store_id, sku_id, order_date, min(epoch_us(loaded_at)) AS arrived FROM pos_lines GROUP BY 1, 2, 3),
+known AS (
+  SELECT a.store_id, a.sku_id, a.day, struct_pack(d := p.order_date, k := 0, i := p.line_id) AS place, p.sku_name, p.qty
+  FROM asked a JOIN pos_lines p ON p.store_id = a.store_id AND p.sku_id = a.sku_id
+  WHERE CAST(p.order_date AS DATE) < a.day AND epoch_us(p.loaded_at) < a.start
+  UNION ALL
+  SELECT a.store_id, a.sku_id, a.day, struct_pack(d := s.order_date, k := 1, i := s.record_id), s.sku_name, s.qty
+  FROM asked a JOIN pos_records s ON s.store_id = a.store_id AND s.sku_id = a.sku_id
+  LEFT JOIN seen ON seen.store_id = s.store_id AND seen.sku_id = s.sku_id AND seen.order_date = s.order_date
+  WHERE CAST(s.order_date AS DATE) < a.day AND epoch_us(s.recorded_at) < a.start AND (seen.arrived IS NULL OR seen.arrived >= a.start)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY store_id, sku_id, day ORDER BY place DESC) AS back FROM known),
+series AS (SELECT store_id, sku_id, day, arg_min(sku_name, place) FILTER (WHERE sku_name IS NOT NULL) AS sku_name,
+                  avg(qty) FILTER (WHERE back <= 10) AS hist_avg_90d, avg(qty) AS hist_avg_180d FROM placed GROUP BY 1, 2, 3),
+responses AS (
+  SELECT region, CAST(make_timestamp(epoch_us(fetched_at) + 28800000000) AS DATE) AS day,
+         arg_max(body, struct_pack(a := fetched_at, b := body)) AS body
+  FROM weather_forecasts WHERE region IN (SELECT region FROM region_coords) GROUP BY 1, 2),
+parsed AS (
+  SELECT region, day, TRY_CAST(json_extract(body, '$.daily.temperature_2m_max') AS DOUBLE[])[1:3] AS a_max,
+    TRY_CAST(json_extract(body, '$.daily.temperature_2m_min') AS DOUBLE[])[1:3] AS a_min,
+    TRY_CAST(json_extract(body, '$.daily.precipitation_sum') AS DOUBLE[])[1:3] AS a_rain
+  FROM responses WHERE json_valid(body)),
+expected AS (SELECT * FROM parsed WHERE len(a_max) > 0 AND len(a_min) > 0 AND len(a_rain) > 0
+  AND list_count(a_max) = len(a_max) AND list_count(a_min) = len(a_min) AND list_count(a_rain) = len(a_rain)),
+days AS (SELECT DISTINCT day, CAST(day AS TIMESTAMP) AS order_date FROM asked),
+cal AS (SELECT day, {_CALENDAR_SQL}, {holiday_columns_sql('day')} FROM days)
+SELECT o.feed, o.source_id, o.store_id, o.sku_id, coalesce(list_avg(a_max), 28.0) AS temp_max, coalesce(list_avg(a_min), 22.0) AS temp_min,
+  coalesce(list_avg(a_rain), 0.0) AS rain_mm, c.month, c.day_of_week, c.is_month_end, c.is_summer, c.is_winter, c.quarter,
+  c.is_holiday, c.is_pre_holiday, c.days_to_holiday, c.holiday_length, s.is_drink, s.is_beer, s.is_liquor, s.is_food,
+  s.hist_avg_90d, s.hist_avg_180d, o.qty
+FROM own o JOIN (SELECT *, {_keyword_sql(SCORING_KEYWORDS)} FROM series) s
+  ON s.store_id = o.store_id AND s.sku_id = o.sku_id AND s.day = o.day
+JOIN cal c ON c.day = o.day
+LEFT JOIN store_regions r ON r.store_id = o.store_id
+LEFT JOIN expected e ON e.region = coalesce(r.region, 'river_delta') AND e.day = o.day
+"""
