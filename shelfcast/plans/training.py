@@ -116,6 +116,17 @@ def train_demand_model(spark: SparkSession, root: str, settings: ModelSettings =
     return info.select("n_train", "n_holdout", "holdout_mae", "baseline_mae")
 
 
+def feature_importance(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
+    """How much the holdout error grows when a feature's values are dealt out at random: one row for each feature."""
+    with cached(training_features(tables(spark, root))) as feats:
+        model, _, ho = train(feats, settings)
+        mae = mops.mean_absolute_error(mops.score(model, ho)).first()["mae"]
+        scored = mops.score(model, mops.shuffled_features(ho, settings.features, settings.seed))
+        found = scored.groupBy("feature").agg(F.avg(F.abs(F.col("qty") - F.col("prediction"))).alias("shuffled_mae")).collect()
+    rows = [(r["feature"], mae, r["shuffled_mae"], r["shuffled_mae"] - mae) for r in found]
+    return spark.createDataFrame(rows, "feature string, mae double, shuffled_mae double, increase double")
+
+
 def _suggestions(model: PipelineModel, matrix: DataFrame) -> DataFrame:
     scored = mops.score(model, matrix)
     return rank_predictions(finalize_predictions(scored)).select(*SUGGESTION_COLUMNS)

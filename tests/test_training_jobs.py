@@ -125,3 +125,30 @@ def test_a_missing_category_is_a_value_of_its_own(spark):
     model = mops.fit_model(rows, settings, reuse=False)
     found = {r.zone: r.prediction for r in mops.score(model, rows).distinct().collect()}
     assert all(abs(found[z] - q) < 0.5 for z, q in (("a", 1.0), ("b", 5.0), (None, 9.0)))
+
+
+def test_every_value_is_dealt_out_once(spark):
+    rows = spark.createDataFrame([("a", i // 2, float(i), i % 3, 5, float(-i)) for i in range(2000)],
+                                 "feed string, source_id int, x double, y int, z int, qty double")
+    dealt = mops.shuffled_features(rows, ("x", "y", "z")).toPandas()
+    assert len(dealt) == 3 * rows.count()
+    own = rows.toPandas().sort_values("qty", ascending=False)
+    for feature, found in dealt.groupby("feature"):
+        found = found.sort_values("qty", ascending=False)
+        for c in ("x", "y", "z"):
+            assert sorted(found[c]) == sorted(own[c])
+            moved = (found[c].to_numpy() != own[c].to_numpy()).mean()
+            assert moved > 0.6 if c == feature != "z" else moved == 0
+    again = mops.shuffled_features(rows.repartition(7), ("x", "y", "z"))
+    assert sorted(map(tuple, again.collect())) == sorted(dealt.itertuples(index=False, name=None))
+    other = mops.shuffled_features(rows, ("x", "y", "z"), seed=1)
+    assert sorted(map(tuple, other.collect())) != sorted(dealt.itertuples(index=False, name=None))
+
+
+def test_importance_of_every_feature(spark, sf_small):
+    found = {r["feature"]: r for r in training.feature_importance(spark, sf_small, SHORT).collect()}
+    info = training.train_demand_model(spark, sf_small, SHORT).first()
+    assert set(found) == set(SHORT.features)
+    assert all(r["mae"] == pytest.approx(info["holdout_mae"]) for r in found.values())
+    assert all(r["increase"] == pytest.approx(r["shuffled_mae"] - r["mae"]) for r in found.values())
+    assert max(found.values(), key=lambda r: r["increase"])["feature"] in ("hist_avg_90d", "hist_avg_180d")
