@@ -4,13 +4,18 @@ A package holds its members uncompressed: ``archive/data.warc.gz`` with one
 gzip member for each record, and ``indexes/index.cdxj`` with one line for each
 record that says where it lies. A reader finds both through the package's
 central directory and then fetches only the bytes of the records it wants.
+
+Packages of other tools can be read too: with several archive members, plain or
+compressed ones, and with indexes in any order.
 """
 
 from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -33,7 +38,7 @@ RANGE_BYTES = 4 << 20
 TASK_RANGES = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
-                 "payload_bytes bigint, payload binary")
+                 "payload_bytes bigint, payload binary, record_id string, intact boolean")
 
 
 def with_references(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -59,7 +64,7 @@ def _record(row, date: str) -> bytes:
     head = {"WARC-Type": "revisit" if revisit else "response",
             "WARC-Record-ID": f"<{_urn(row.page_id)}>",
             "WARC-Date": date,
-            "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.digest)).decode()}
+            "WARC-Payload-Digest": "sha1:" + _base32(bytes.fromhex(row.digest))}
     if row.url is not None:
         head["WARC-Target-URI"] = json.dumps(row.url, ensure_ascii=False)[1:-1]  # line ends would end the field
     if revisit:
@@ -69,12 +74,18 @@ def _record(row, date: str) -> bytes:
     return gzip.compress(b"WARC/1.1\r\n" + lines.encode("utf-8", "surrogatepass") + b"\r\n" + block + b"\r\n\r\n", 1, mtime=0)
 
 
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
+
+
 def _urn(page_id: int | None) -> str:
     return f"urn:page:{'' if pd.isna(page_id) else int(page_id)}"
 
 
 def _page_id(urn: str | None) -> int | None:
-    return int(urn[len("<urn:page:") : -1]) if urn and urn != f"<{_urn(None)}>" else None
+    """The page that a record id names; ids of other tools name none."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(found[1]) if found else None
 
 
 def write_packages(records: DataFrame, folder: str) -> DataFrame:
@@ -149,32 +160,75 @@ def members(file: BinaryIO) -> dict[str, Member]:
     return found
 
 
+def _entries(file: BinaryIO, found: dict[str, Member]) -> list[tuple[int, int]]:
+    """First byte and length of every record that the package's indexes list, in the order in which they lie."""
+    archives = [name for name in found if name.startswith("archive/")]
+    indexes = [name for name in found if name.startswith("indexes/") and not name.endswith(".idx")]
+    if archives and not indexes:
+        raise ValueError("a package without a stored index")
+    entries = set()
+    for name in indexes:
+        file.seek(found[name].start)
+        lines = _plain(file.read(found[name].size)).splitlines()
+        for line in lines:
+            if line.startswith(b"!") or b"{" not in line:
+                continue  # a heading
+            entry = json.loads(line[line.index(b"{") :])
+            archive = f"archive/{entry['filename']}" if "filename" in entry else archives[0]
+            entries.add((found[archive].start + int(entry["offset"]), int(entry["length"])))
+    return sorted(entries)
+
+
+def _plain(data: bytes) -> bytes:
+    return gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
+
+
 def _ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Where each package's records lie, a range of neighbours at a time."""
     for batch in batches:
         for path in batch["path"]:
             storage, at = fs.FileSystem.from_uri(path)
             with storage.open_input_file(at) as file:
-                found = members(file)
-                file.seek(found[INDEX].start)
-                entries = [json.loads(line.split(b" ", 1)[1]) for line in file.read(found[INDEX].size).splitlines()]
-            ranges: list[tuple[int, list[int]]] = []
-            for e in entries:
-                if not ranges or e["offset"] + e["length"] - ranges[-1][0] > RANGE_BYTES:
-                    ranges.append((e["offset"], []))
-                ranges[-1][1].append(e["length"])
-            yield pd.DataFrame({"path": path, "start": [found[DATA].start + s for s, _ in ranges], "lengths": [n for _, n in ranges]})
+                entries = _entries(file, members(file))
+            ranges: list[tuple[int, list[int], list[int]]] = []
+            for start, length in entries:
+                if not ranges or start + length - ranges[-1][0] > RANGE_BYTES:
+                    ranges.append((start, [], []))
+                ranges[-1][1].append(start - ranges[-1][0])
+                ranges[-1][2].append(length)
+            if ranges:
+                yield pd.DataFrame(ranges, columns=["start", "offsets", "lengths"]).assign(path=path)
+
+
+def _fields(head: str) -> dict[str, str]:
+    """Header fields by their names in lower case."""
+    parts = (line.partition(":") for line in head.split("\r\n")[1:])
+    return {name.lower(): value.removeprefix(" ") for name, _, value in parts}
+
+
+def _given_digest(value: str | None) -> str | None:
+    """A SHA-1 digest in base32, also when it is written in hexadecimal digits; null for other kinds."""
+    kind, _, digest = (value or "").partition(":")
+    if kind.lower() not in ("sha1", "sha-1"):
+        return None
+    return _base32(bytes.fromhex(digest)) if len(digest) == 40 else digest.upper()
 
 
 def _parsed(record: bytes) -> tuple:
-    head, _, block = gzip.decompress(record).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    url = fields.get("WARC-Target-URI")
-    revisit = fields["WARC-Type"] == "revisit"
-    return (_page_id(fields["WARC-Record-ID"]), url if url is None else json.loads(f'"{url}"'), fields["WARC-Type"],
-            _page_id(fields.get("WARC-Refers-To")), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            int(http.rpartition(b"Content-Length: ")[2]), None if revisit else payload)
+    head, _, block = _plain(record).partition(b"\r\n\r\n")
+    fields = _fields(head.decode("utf-8", "replace"))
+    payload, size = block[: int(fields["content-length"])], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = _fields(http.decode("latin-1")).get("content-length")
+    name, url, given = fields["warc-record-id"], fields.get("warc-target-uri"), _given_digest(fields.get("warc-payload-digest"))
+    if url is not None and name.startswith(f"<{_urn(None)}"):
+        url = json.loads(f'"{url}"')
+    known = (_page_id(name), url, fields["warc-type"], _page_id(fields.get("warc-refers-to")))
+    if fields["warc-type"] == "revisit":
+        return *known, given, int(size) if size else None, None, name, None
+    own = _base32(hashlib.sha1(payload).digest())
+    return *known, own, len(payload), payload, name, None if given is None else own == given
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,19 +237,23 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             storage, path = fs.FileSystem.from_uri(row.path)
             with storage.open_input_file(path) as file:
                 file.seek(row.start)
-                data, at, found = file.read(int(sum(row.lengths))), 0, []
-            for length in row.lengths:
-                found.append(_parsed(data[at : at + length]))
-                at += length
+                data = file.read(int(row.offsets[-1] + row.lengths[-1]))
+            found = [_parsed(data[at : at + length]) for at, length in zip(row.offsets, row.lengths)]
             yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")]).astype(
-                {"page_id": "Int64", "refers_to": "Int64"})
+                {"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64", "intact": "boolean"})
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the packages in ``path``: ``page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload``.
-
-    The digest and the size are those of the full payload; revisits have no ``payload`` of their own.
+    """All records that the indexes of the packages in ``path`` list, one row each.
+
+    ``payload_digest`` and ``payload_bytes`` are those of the full payload. They
+    are taken from the payload itself, and ``intact`` tells whether the record's
+    own digest agrees (null where it has none). Revisits have no ``payload``;
+    their digest and size are the ones that the record states. ``page_id`` and
+    ``refers_to`` are null in packages of other tools, whose records go by
+    ``record_id``. A package without records gives no rows; one whose index is
+    missing or compressed by the package itself is an error.
     """
-    ranges = cut(packages.mapInPandas(_ranges, "path string, start bigint, lengths array<bigint>"))
+    ranges = cut(packages.mapInPandas(_ranges, "path string, start bigint, offsets array<bigint>, lengths array<bigint>"))
     # Ranges are short rows that stand for much data, so their number decides on the tasks.
     return ranges.repartition(1 + ranges.count() // TASK_RANGES, "path", "start").mapInPandas(_records, RECORD_SCHEMA)

@@ -65,7 +65,7 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     records = archives.with_references(table(spark, root, "pages"))
     written = archives.write_packages(records, fresh_folder(spark, "page_archives"))
     return archives.read_packages(written).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

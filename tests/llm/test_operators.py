@@ -1,6 +1,7 @@
 """Text operators against plain Python versions, round trips and held-out accuracy, with odd rows throughout."""
 
 import base64
+import gzip
 import hashlib
 import itertools
 import math
@@ -181,6 +182,41 @@ def test_archives_return_every_page(spark):
         assert (r["payload"] if i != first else bytes(r["payload"])) == (None if i != first else payload)
 
 
+def test_archives_of_other_tools(spark, tmp_path):
+    def record(kind, name, payload, digest, extra=""):
+        http = f"HTTP/1.0 200 OK\r\ncontent-length: {len(payload)}\r\n\r\n".encode()
+        block = http + (b"" if kind == "revisit" else payload)
+        return (f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nWARC-Target-URI: http://a/\\{name}\r\n{extra}"
+                f"WARC-Payload-Digest: {digest}\r\nContent-Type: application/http; msgtype=response\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    one, two = hashlib.sha1(b"one"), hashlib.sha1(b"two")
+    base32 = lambda h: base64.b32encode(h.digest()).decode()
+    # The first archive is compressed and starts with a record that no index lists; the second is plain.
+    info = gzip.compress(b"WARC/1.0\r\nWARC-Type: warcinfo\r\n\r\n")
+    first = [gzip.compress(record("response", "a", b"one", f"sha1:{base32(one)}")),
+             gzip.compress(record("response", "b", b"two", f"sha1:{base32(one)}"))]
+    plain = record("response", "c", b"two", f"sha1:{two.hexdigest()}")
+    again = record("revisit", "d", b"one", f"sha1:{base32(one)}", "WARC-Refers-To: <urn:uuid:a>\r\n")
+    places = [("a.warc.gz", len(info), len(first[0])), ("a.warc.gz", len(info) + len(first[0]), len(first[1])),
+              ("b.warc", 0, len(plain)), ("b.warc", len(plain), len(again))]
+    lines = [f'com,a)/{i} 2026 {{"filename": "{f}", "offset": "{at}", "length": "{n}"}}\n' for i, (f, at, n) in enumerate(places)]
+    path = tmp_path / "other.wacz"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        z.writestr("indexes/index.idx", '!meta 0 {"format": "cdxj-gzip-1.0"}\n')
+        z.writestr("indexes/index.cdx.gz", gzip.compress("".join(reversed(lines)).encode()))
+        z.writestr("archive/a.warc.gz", info + b"".join(first))
+        z.writestr("archive/b.warc", plain + again)
+    rows = archives.read_packages(spark.createDataFrame([(f"file://{path}",)], "path string")).collect()
+    found = {r["record_id"][-2]: (r["record_type"], r["payload_digest"], r["payload_bytes"], r["payload"] and bytes(r["payload"]), r["intact"])
+             for r in rows}
+    assert found == {"a": ("response", base32(one), 3, b"one", True), "b": ("response", base32(two), 3, b"two", False),
+                     "c": ("response", base32(two), 3, b"two", True), "d": ("revisit", base32(one), 3, None, None)}
+    assert len(rows) == 4 and {r["page_id"] for r in rows} == {None}
+    assert {r["url"] for r in rows} == {f"http://a/\\{name}" for name in "abcd"}
+
+
 def test_members_of_large_zip_files(tmp_path):
     path = tmp_path / "a.zip"
     with zipfile.ZipFile(path, "w") as z:
