@@ -56,8 +56,20 @@ def perplexity_filter(spark: SparkSession, root: str) -> DataFrame:
     """Every document's perplexity under a model of the trusted documents, and whether it is low enough to stay."""
     docs = documents(spark, root).select("*", "_metadata")
     size = docs.agg(F.avg(F.octet_length("text"))).first()[0] or 1
-    place = F.floor(F.col("_metadata.row_index") / max(1, round(BLOCK_BYTES / size)))
-    return perplexity.quality(docs, table(spark, root, "labels"), F.xxhash64("_metadata.file_path", place))
+    return perplexity.quality(docs, table(spark, root, "labels"), text_block(size))
+
+
+def text_block(average: float, limit: int = BLOCK_BYTES) -> Column:
+    """The block of a row that was read with its ``_metadata``: neighbours in a file, with about ``limit`` bytes of text.
+
+    Texts of over four times the ``average`` size lie in blocks of their own
+    kind, of fewer rows the longer they are. So a run of long texts makes many
+    blocks, and none but that of a single text exceeds four times the limit.
+    """
+    length = F.coalesce(F.octet_length("text"), F.lit(0))
+    longest = F.when(length > 4 * average, F.pow(F.lit(2.0), F.ceil(F.log2(length)))).otherwise(F.lit(float(average)))
+    rows = F.greatest(F.floor(F.lit(limit) / longest), F.lit(1))
+    return F.xxhash64("_metadata.file_path", rows, F.floor(F.col("_metadata.row_index") / rows))
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:

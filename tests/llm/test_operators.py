@@ -158,6 +158,19 @@ def test_perplexity_equals_the_textbook_model(spark):
         assert r["word_perplexity"] == (pytest.approx(wording(tuple(t.lower().split()))) if t.strip() else None)
 
 
+def test_blocks_of_texts_are_bounded(spark, tmp_path):
+    sizes = [10] * 3000 + [5000] * 40 + [0, 100_000, 3] + [300] * 200
+    spark.createDataFrame([(i, "x" * n if n else None) for i, n in enumerate(sizes)], "doc_id bigint, text string").coalesce(1).write.parquet(
+        str(tmp_path / "t"))
+    docs = spark.read.parquet(str(tmp_path / "t")).select("*", "_metadata")
+    average = sum(sizes) / len(sizes)
+    found = docs.groupBy(jobs.text_block(average, 10_000).alias("block")).agg(
+        F.count("*").alias("n"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("size")).collect()
+    assert sum(r["n"] for r in found) == len(sizes)
+    assert all(r["size"] <= 40_000 or r["n"] == 1 for r in found)
+    assert len(found) < 120
+
+
 def test_low_quality_is_dropped_and_quality_stays(spark, sf_mid):
     found = jobs.perplexity_filter(spark, sf_mid).join(jobs.table(spark, sf_mid, "labels"), "doc_id")
     shares = {r["quality"]: r["kept"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
