@@ -64,15 +64,14 @@ def order_quality_report(spark: SparkSession, root: str, run: str | None = None)
 def clean_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) of primary lines: one row per line_id; invalid rows with a reason.
 
-    Re-delivered copies of a line_id are identical, so ``dropDuplicates`` on
-    the id keeps the row; it aggregates map-side before its shuffle.
+    Re-delivered copies of a line_id are identical, so both parts drop their
+    own copies. The clean lines come in ranges of ``order_day``, in which copies
+    meet as well: they are shuffled once, also when the day partitions the table.
     """
-    once = lines.dropDuplicates(["line_id"])
-    tagged = once.withColumn("problem", line_problem())
-    clean = (tagged.where(F.col("problem").isNull())
-             .withColumn("order_day", F.to_date("order_date")).select(*CLEAN_COLUMNS))
-    quarantine = tagged.where(F.col("problem").isNotNull())
-    return clean, quarantine
+    tagged = lines.withColumn("problem", line_problem())
+    clean = tagged.where(F.col("problem").isNull()).withColumn("order_day", F.to_date("order_date")).select(*CLEAN_COLUMNS)
+    key = ["order_day", "line_id"]
+    return clean.repartitionByRange(*key).dropDuplicates(key), tagged.where(F.col("problem").isNotNull()).dropDuplicates(["line_id"])
 
 
 def order_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +83,7 @@ def order_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     clean, quarantine = clean_order_lines(t.order_lines())
     write_table(quarantine, t, "order_lines_quarantine")
-    out = write_table(clean, t, "order_lines_clean", partition_by=("order_day",))
+    out = write_table(clean, t, "order_lines_clean", partition_by=("order_day",), in_ranges=True)
     return out.select(*CLEAN_COLUMNS)
 
 
