@@ -35,6 +35,15 @@ def order_line_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
+def without_copies(lines: DataFrame) -> DataFrame:
+    """One row per ``line_id``.
+
+    Lines are dealt out by id first. Otherwise Spark sorts all that a task has
+    read, which a large landed file makes too much for its memory.
+    """
+    return lines.repartition("line_id").dropDuplicates(["line_id"])
+
+
 def _for_new_lines(spark: SparkSession, source: str, progress: str, files_per_batch: int | None,
                    write: Callable[[DataFrame, int], None]) -> None:
     """Call ``write`` with the lines of each batch of landed files that no earlier batch held, and its number.
@@ -50,7 +59,7 @@ def _for_new_lines(spark: SparkSession, source: str, progress: str, files_per_ba
         months = [r["load_month"] for r in lines.select("load_month").distinct().collect()]
         seen = (session.read.schema(LEDGER_SCHEMA).parquet(ledger)
                 .where(F.col("load_month").isin(months) & (F.col("batch_id") < batch_id)))
-        new = lines.dropDuplicates(["line_id"]).join(seen.select("line_id"), "line_id", "left_anti").persist()
+        new = without_copies(lines).join(seen.select("line_id"), "line_id", "left_anti").persist()
         try:
             write(new.drop("load_month"), batch_id)
             # Last, so that a batch that fails before this finds its lines new again.

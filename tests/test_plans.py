@@ -14,3 +14,8 @@ def plan(rows) -> str:
 def test_clean_lines_are_shuffled_once(spark):
     clean, _ = clean_order_lines(spark.createDataFrame([], ORDER_LINES))
     assert re.findall(r"Exchange (\w+)partitioning", plan(clean)) == ["range"]
+
+
+def test_copies_are_dropped_without_sorting_what_a_task_has_read(spark):
+    found = plan(without_copies(spark.createDataFrame([], ORDER_LINES)))
+    assert "Exchange" in found and "Sort" not in found[found.index("Exchange"):]
