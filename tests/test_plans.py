@@ -2,6 +2,7 @@
 
 import re
 
+from shelfcast.operators import history
 from shelfcast.plans.orders import clean_order_lines
 from shelfcast.sources.schemas import ORDER_LINES
 from shelfcast.streaming.orders import without_copies
@@ -11,6 +12,21 @@ def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lagged_means_go_through_short_frames(spark):
+    lines = spark.createDataFrame([], "store_id string, sku_id string, seq_no long, qty double")
+    frames = re.findall(r"RowFrame, (-\d+), (-?\d+|currentrow)", plan(history.lagged_means(lines)))
+    widths = [(0 if last.startswith("current") else int(last)) - int(first) for first, last in frames]
+    assert widths and max(widths) < 20
+
+
+def test_lines_are_numbered_without_counts_of_every_day(spark):
+    # Made-up orders: one series with a line a day.
+    lines = spark.range(365).selectExpr("'primary' AS feed", "id AS source_id", "'S1' AS store_id", "'a' AS sku_id",
+                                        "CAST(date_add(DATE'2030-01-01', CAST(id AS int)) AS timestamp_ntz) AS order_date")
+    assert [r.seq_no for r in history.sequence_orders(lines).orderBy("source_id").collect()] == list(range(1, 366))
+    assert "_quarter" in plan(history.sequence_orders(lines))
+
+
 def test_clean_lines_are_shuffled_once(spark):
     clean, _ = clean_order_lines(spark.createDataFrame([], ORDER_LINES))
     assert re.findall(r"Exchange (\w+)partitioning", plan(clean)) == ["range"]
