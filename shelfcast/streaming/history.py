@@ -29,12 +29,20 @@ def _receive(spark: SparkSession, lines: str, records: str, folder: str, prepare
     return received[0].unionByName(received[1])
 
 
-def update_order_history(spark: SparkSession, lines: str, records: str, folder: str) -> DataFrame:
-    """Take in newly landed files and renew the merged history, which has every row once per feed and id."""
-    rows = _receive(spark, lines, records, folder, lambda batch: batch).dropDuplicates(["feed", "source_id"])
+def merge_received(rows: DataFrame) -> DataFrame:
+    """The merged history of all received rows, which has every row once per feed and id.
+
+    Copies block the same records, so they are dropped once, at the end. Rows are
+    dealt out by id first; otherwise each task sorts all that it has read.
+    """
     primary = rows.where(F.col("feed") == PRIMARY)
     merged = primary.unionByName(unseen_orders(rows.where(F.col("feed") == SUPPLEMENT), primary)).select(*MERGED_COLUMNS)
-    merged.write.mode("overwrite").parquet(f"{folder}/history")
+    return merged.repartition("feed", "source_id").dropDuplicates(["feed", "source_id"])
+
+
+def update_order_history(spark: SparkSession, lines: str, records: str, folder: str) -> DataFrame:
+    """Take in newly landed files and renew the merged history."""
+    merge_received(_receive(spark, lines, records, folder, lambda batch: batch)).write.mode("overwrite").parquet(f"{folder}/history")
     return spark.read.parquet(f"{folder}/history")
 
 

@@ -5,6 +5,7 @@ import re
 from shelfcast.operators import history
 from shelfcast.plans.orders import clean_order_lines
 from shelfcast.sources.schemas import ORDER_LINES
+from shelfcast.streaming.history import merge_received
 from shelfcast.streaming.orders import without_copies
 
 
@@ -35,3 +36,9 @@ def test_clean_lines_are_shuffled_once(spark):
 def test_copies_are_dropped_without_sorting_what_a_task_has_read(spark):
     found = plan(without_copies(spark.createDataFrame([], ORDER_LINES)))
     assert "Exchange" in found and "Sort" not in found[found.index("Exchange"):]
+
+
+def test_history_drops_copies_in_one_shuffle(spark):
+    rows = spark.createDataFrame([], "feed string, source_id long, store_id string, sku_id string, sku_name string, unit string, "
+                                     "order_date timestamp_ntz, qty double")
+    assert plan(merge_received(rows)).count("Exchange hashpartitioning(feed") == 1
