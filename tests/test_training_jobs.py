@@ -175,3 +175,15 @@ def test_tasks_that_share_a_fit_find_the_trees_of_one_task(spark):
     one, more = (boosting.fit(rows.repartition(5), settings, n) for n in (1, 3))
     assert (one.feature == more.feature).all() and (one.right == more.right).all()
     assert abs(one.leaves - more.leaves).max() < 1e-9
+
+
+def test_bins_come_from_no_more_partial_results_than_tasks_run_at_once(spark):
+    rows = spark.range(0, 300_000, 1, 100).selectExpr("id * 7919 % 300000 / 4 x", "if(id % 9 = 0, null, id % 7) y")
+    spark.sparkContext.setJobGroup("bins", "bins")
+    bins = boosting.find_bins(rows, replace(DEFAULT_MODEL, features=("x", "y")))
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("bins") for s in tracker.getJobInfo(job).stageIds}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) <= boosting.slots(spark)
+    assert bins.edges[0] == pytest.approx([75_000 * k / 64 for k in range(1, 64)], abs=100)
+    assert list(bins.edges[1]) == [0.5, 1.5, 2.5, 3.5, 4.5, 5.5]
