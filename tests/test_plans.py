@@ -20,6 +20,13 @@ def test_lagged_means_go_through_short_frames(spark):
     assert widths and max(widths) < 20
 
 
+def test_a_frame_twice_as_long_is_put_together_from_the_shorter_one(spark):
+    lines = spark.createDataFrame([], "store_id string, sku_id string, seq_no long, qty double")
+    one, both = (plan(history.lagged_means(lines, specs)).count("RowFrame, -") for specs in
+                 ((("short", 90, 3),), (("short", 90, 3), ("long", 180, 5))))
+    assert both <= one + 3  # one more sum, and the count at both ends
+
+
 def test_lines_are_numbered_without_counts_of_every_day(spark):
     # Made-up orders: one series with a line a day.
     lines = spark.range(365).selectExpr("'primary' AS feed", "id AS source_id", "'S1' AS store_id", "'a' AS sku_id",
